@@ -73,10 +73,12 @@ def explode_roles(
     events: DataFrame,
     roles: Sequence[int] = ROLES,
     extra: Sequence[str] = (),
+    per_role: Sequence[str] = (),
 ) -> DataFrame:
     """One row per event and role with that role's raw country and religion code.
 
-    ``extra`` names further event columns carried into each row.
+    ``extra`` names further event columns carried into each row; ``per_role``
+    names role columns by suffix (``"Geo_lat"`` takes ``actor{r}Geo_lat``).
     """
     carried = ["globalEventID", "dateAdded", "quadClass", "goldstein", "avgTone", *extra]
     structs = [
@@ -85,6 +87,7 @@ def explode_roles(
             F.col(f"actor{r}Geo_countryCode").alias("country"),
             F.col(f"actor{r}Code_religion1Code").alias("religionCode"),
             *[F.col(c).alias(c) for c in carried],
+            *[F.col(f"actor{r}{suffix}").alias(suffix) for suffix in per_role],
         )
         for r in roles
     ]
@@ -100,6 +103,7 @@ def known_actor_rows(
     on_invalid: str = "fail",
     require_date: bool = True,
     extra: Sequence[str] = (),
+    per_role: Sequence[str] = (),
 ) -> DataFrame:
     """Actor rows of measure-complete events, with ``religionPrefix`` and ``day``.
 
@@ -112,7 +116,7 @@ def known_actor_rows(
     complete = events.where(measures_complete())
     if validate and require_date:
         complete = require_date_added(complete, on_invalid)
-    rows = explode_roles(complete, roles, extra)
+    rows = explode_roles(complete, roles, extra, per_role)
     known = F.col("country").isNotNull() & F.col("religionCode").isNotNull()
     if validate:
         keep = (
@@ -135,6 +139,7 @@ def known_actor_rows(
         "goldstein",
         "avgTone",
         *extra,
+        *per_role,
     )
 
 
@@ -157,7 +162,11 @@ def actor_rows(events: DataFrame) -> DataFrame:
 
 
 def clean_actor_rows(
-    events: DataFrame, *, require_date: bool = False, extra: Sequence[str] = ()
+    events: DataFrame,
+    *,
+    require_date: bool = False,
+    extra: Sequence[str] = (),
+    per_role: Sequence[str] = (),
 ) -> DataFrame:
     """Actor rows with a bad class or short religion code left out instead of failing.
 
@@ -165,4 +174,6 @@ def clean_actor_rows(
     too. Used by reports that describe the archive rather than reproduce the
     profile job's failure rules.
     """
-    return known_actor_rows(events, on_invalid="drop", require_date=require_date, extra=extra)
+    return known_actor_rows(
+        events, on_invalid="drop", require_date=require_date, extra=extra, per_role=per_role
+    )

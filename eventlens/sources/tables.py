@@ -9,6 +9,7 @@ filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 NEWS_EVENTS = "news_events"
 EVENT_LINES = "event_lines"
@@ -33,3 +34,13 @@ def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EXPORT_FILES)
+
+
+def with_table_order(table: DataFrame) -> DataFrame:
+    """Add ``tableOrder``: (file path, row index in file), the order rows are stored in.
+
+    ``table`` must come straight from a Parquet scan.
+    """
+    return table.withColumn(
+        "tableOrder", F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("row"))
+    )
