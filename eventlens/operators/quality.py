@@ -59,3 +59,29 @@ def quad_class_code_consistency(events: DataFrame) -> DataFrame:
     counts = rows.groupBy("eventRootCode", "quadClass").agg(F.count(F.lit(1)).alias("events"))
     consistent = F.coalesce(F.col("quadClass") == expected_class(F.col("eventRootCode")), F.lit(False))
     return counts.select("eventRootCode", "quadClass", "events", consistent.alias("consistent"))
+
+
+def geo_code_country_mismatch(events: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per geo country and role: actors whose coded nationality is not the country they were in.
+
+    ``codes`` maps FIPS geo codes to ISO alpha-3 codes (fixed size, broadcast);
+    a pair the mapping does not cover counts as a mismatch.
+    """
+    structs = [
+        F.struct(
+            F.lit(r).alias("actorNumber"),
+            F.col(f"actor{r}Geo_countryCode").alias("geoCountry"),
+            F.col(f"actor{r}Code_countryCode").alias("codeCountry"),
+        )
+        for r in (1, 2)
+    ]
+    pairs = events.select(F.inline(F.array(*structs))).where(
+        F.col("geoCountry").isNotNull() & F.col("codeCountry").isNotNull()
+    )
+    matched = pairs.join(F.broadcast(codes), pairs.geoCountry == codes.fips, "left")
+    mismatch = ~F.coalesce(F.col("iso3") == F.col("codeCountry"), F.lit(False))
+    return matched.groupBy("geoCountry", "actorNumber").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_if(mismatch).alias("mismatches"),
+        (F.count_if(mismatch) / F.count(F.lit(1))).alias("mismatchShare"),
+    )

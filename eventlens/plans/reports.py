@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators import approx, distributions, graph, interactions, profile, quality, timeline
+from eventlens.functions.country_codes import code_pairs, country_code_table
+from eventlens.operators import approx, clusters, distributions, graph, interactions, profile, quality, timeline
 from eventlens.plans.profiles import ACTOR_ROWS_CTE, WINDOW_PROFILE_SQL
 from eventlens.sources.tables import read_news_events, with_table_order
 from eventlens.workdir import new_run_dir
@@ -189,6 +190,16 @@ def source_host_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_host_profile(_distinct_events(spark, data_dir))
 
 
+def geo_code_country_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per geo country and role: how often an actor's coded nationality differs from where it was."""
+    return quality.geo_code_country_mismatch(_events(spark, data_dir), country_code_table(spark))
+
+
+def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means clusters of (country, prefix) keys by the shape of their 10-day profiles."""
+    return clusters.profile_clusters(_events(spark, data_dir))
+
+
 # --- approximate ------------------------------------------------------------
 
 
@@ -607,6 +618,23 @@ SELECT c.globalEventID, CAST(copies AS BIGINT) AS copies, variants = 1 AS identi
 FROM c JOIN v ON c.globalEventID = v.globalEventID
 """
 
+_CODES_VALUES = ", ".join(f"('{fips}', '{iso3}')" for fips, iso3 in code_pairs())
+
+# Coded nationality versus located country, per geo country and role.
+GEO_CODE_COUNTRY_MISMATCH_SQL = f"""
+WITH country_codes AS (SELECT * FROM (VALUES {_CODES_VALUES}) t(fips, iso3)),
+r AS (
+  SELECT actor1Geo_countryCode AS geoCountry, 1 AS actorNumber, actor1Code_countryCode AS c FROM news_events
+  UNION ALL SELECT actor2Geo_countryCode, 2, actor2Code_countryCode FROM news_events
+)
+SELECT geoCountry, CAST(actorNumber AS INTEGER) AS actorNumber, CAST(count(*) AS BIGINT) AS pairs,
+       CAST(count(*) FILTER (WHERE k.iso3 IS NULL OR k.iso3 <> r.c) AS BIGINT) AS mismatches,
+       CAST(count(*) FILTER (WHERE k.iso3 IS NULL OR k.iso3 <> r.c) AS DOUBLE) / count(*) AS mismatchShare
+FROM r LEFT JOIN country_codes k ON k.fips = r.geoCountry
+WHERE geoCountry IS NOT NULL AND c IS NOT NULL
+GROUP BY 1, 2
+"""
+
 # 10-day profile over one copy of each event id (copies of an id are identical).
 DEDUP_EVENTS_SQL = WINDOW_PROFILE_SQL.replace(
     "SELECT * FROM news_events",

@@ -209,3 +209,19 @@ def test_profile_cube_grand_total_counts_all_rows(spark, small_dir):
     total = cube.where(F.col("level") == "000").first()["count"]
     parts = cube.where(F.col("level") == "111").agg(F.sum("count")).first()[0]
     assert total == parts and cube.select("level").distinct().count() == 8
+
+
+def test_geo_code_country_mismatch_matches_sql(spark, small_dir):
+    got = reports.geo_code_country_mismatch(spark, small_dir)
+    assert assert_same_rows(got, small_dir, reports.GEO_CODE_COUNTRY_MISMATCH_SQL) > 0
+    us = got.where("geoCountry = 'US' AND actorNumber = 1").first()
+    assert us.mismatches < us.pairs * 0.5
+
+
+def test_profile_clusters_assign_each_key_once(spark, small_dir):
+    out = reports.profile_clusters(spark, small_dir)
+    rows = out.collect()
+    keys = [(r.country, r.religionPrefix) for r in rows]
+    assert len(keys) == len(set(keys)) > 6
+    assert {r.cluster for r in rows} <= set(range(6)) and len({r.cluster for r in rows}) > 1
+    assert all(r.windows >= 3 for r in rows)
