@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.country_codes import code_pairs, country_code_table
-from eventlens.operators import approx, clusters, distributions, graph, interactions, profile, quality, timeline
+from eventlens.operators import approx, clusters, distributions, graph, interactions, profile, quality, similarity, timeline
 from eventlens.plans.profiles import ACTOR_ROWS_CTE, WINDOW_PROFILE_SQL
 from eventlens.sources.tables import read_news_events, with_table_order
 from eventlens.workdir import new_run_dir
@@ -195,6 +195,11 @@ def geo_code_country_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.geo_code_country_mismatch(_events(spark, data_dir), country_code_table(spark))
 
 
+def key_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar (country, prefix) keys of each key by class-share and tone profile."""
+    return similarity.key_similarity(_events(spark, data_dir))
+
+
 def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means clusters of (country, prefix) keys by the shape of their 10-day profiles."""
     return clusters.profile_clusters(_events(spark, data_dir))

@@ -225,3 +225,26 @@ def test_profile_clusters_assign_each_key_once(spark, small_dir):
     assert len(keys) == len(set(keys)) > 6
     assert {r.cluster for r in rows} <= set(range(6)) and len({r.cluster for r in rows}) > 1
     assert all(r.windows >= 3 for r in rows)
+
+
+def test_key_similarity_equals_brute_force(spark, small_dir):
+    from eventlens.operators.similarity import key_vectors
+    from eventlens.sources.tables import read_news_events
+
+    got = reports.key_similarity(spark, small_dir).collect()
+    vecs = {(r.country, r.religionPrefix): r.u for r in key_vectors(read_news_events(spark, small_dir)).collect()}
+    assert len(vecs) > 6
+    want = {}
+    for key, u in vecs.items():
+        scored = sorted(
+            ((-sum(a * b for a, b in zip(u, v)), other[0].encode(), other[1].encode(), other) for other, v in vecs.items() if other != key)
+        )[:5]
+        want[key] = [(s[3], -s[0]) for s in scored]
+    by_key = {}
+    for r in got:
+        by_key.setdefault((r.country, r.religionPrefix), []).append((r.rank, (r.neighbourCountry, r.neighbourPrefix), r.similarity))
+    assert set(by_key) == set(want)
+    for key, rows in by_key.items():
+        rows.sort()
+        assert [n for _, n, _ in rows] == [n for n, _ in want[key]]
+        assert all(abs(s - w) < 1e-12 for (_, _, s), (_, w) in zip(rows, want[key]))
