@@ -46,14 +46,14 @@ def coerce_long(token: Column) -> Column:
 
 
 def coerce_double(token: Column) -> Column:
-    """Double in decimal or exponent notation, NaN or Infinity; other text gives NULL."""
-    core = F.regexp_extract(empty_to_null(token), _DOUBLE_PATTERN, 1)
-    number = F.regexp_replace(core, r"[dDfF]\z", "")
-    return (
-        F.when(core == "", F.lit(None).cast("double"))
-        .when(core.endswith("NaN"), F.lit(float("nan")))
-        .otherwise(number.try_cast("double"))
-    )
+    """Double in decimal or exponent notation, NaN or Infinity; other text gives NULL.
+
+    The pattern decides what is accepted (it rejects forms such as ``inf`` or
+    hexadecimal that Spark's cast would take); the cast then reads the value,
+    suffix and padding included.
+    """
+    t = empty_to_null(token)
+    return F.when(t.rlike(_DOUBLE_PATTERN), t.try_cast("double"))
 
 
 def coerce_date(token: Column) -> Column:
