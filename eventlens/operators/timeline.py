@@ -36,17 +36,19 @@ def profile_trend(profile10: DataFrame) -> DataFrame:
 
 
 def window_gaps(profile10: DataFrame) -> DataFrame:
-    """10-day windows strictly between a key's first and last active window that have no rows."""
-    span = profile10.groupBy(*KEY).agg(F.min("windowStart").alias("first"), F.max("windowStart").alias("last"))
-    candidates = span.where(F.col("last") - F.col("first") > F.lit(TEN_DAYS_MS)).select(
-        *KEY,
-        F.explode(
-            F.sequence(F.col("first") + F.lit(TEN_DAYS_MS), F.col("last") - F.lit(TEN_DAYS_MS), F.lit(TEN_DAYS_MS))
-        ).alias("windowStart"),
+    """10-day windows strictly between a key's first and last active window that have no rows.
+
+    Each gap lies between two consecutive active windows of the key, so it is
+    generated from the row and its predecessor: one pass, no anti-join.
+    """
+    by_key = Window.partitionBy(*KEY).orderBy("windowStart")
+    step = F.lit(TEN_DAYS_MS)
+    with_prev = profile10.select(*KEY, "windowStart", F.lag("windowStart").over(by_key).alias("prev"))
+    gaps = with_prev.where(F.col("windowStart") - F.col("prev") > step).select(
+        *KEY, F.explode(F.sequence(F.col("prev") + step, F.col("windowStart") - step, step)).alias("windowStart")
     )
-    missing = candidates.join(profile10.select(*KEY, "windowStart"), [*KEY, "windowStart"], "left_anti")
-    return missing.select(
-        *KEY, "windowStart", ((F.col("windowStart") - F.lit(ORIGIN_MS)) / F.lit(TEN_DAYS_MS)).cast("bigint").alias("windowIndex")
+    return gaps.select(
+        *KEY, "windowStart", ((F.col("windowStart") - F.lit(ORIGIN_MS)) / step).cast("bigint").alias("windowIndex")
     )
 
 
