@@ -82,13 +82,14 @@ def new_files(spark: SparkSession, root: str, files: DataFrame) -> tuple[DataFra
 
 def write_batch_rows(root: str, lines: DataFrame, new: DataFrame, batch: int) -> None:
     """Parse the new files' lines; write valid rows and quarantined lines under the batch id."""
-    parsed = parse_lines(lines.join(new.select("file_id"), "file_id", "left_semi"))
+    parsed = parse_lines(lines.join(new.select("file_id"), "file_id", "left_semi")).persist()
     valid = parsed.where((F.col("kind") == "data") & F.col("reason").isNull())
     rows = valid.join(new.select("file_id", "file_name"), "file_id").select(
         "file_name", "line_no", "file_id", *EVENT_COLUMNS
     )
     rows.write.mode("overwrite").parquet(f"{root}/rows/batch={batch}")
     quarantine_lines(parsed).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch}")
+    parsed.unpersist()
 
 
 def commit(root: str, new: DataFrame, batch: int) -> None:

@@ -59,9 +59,10 @@ def read_event_archive(spark: SparkSession, path: str) -> DataFrame:
 def load_event_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse raw lines into the typed archive; quarantine invalid lines; read the archive back."""
     run_dir = out_dir or new_run_dir(spark, "load_event_archive")
-    parsed = parse_lines(read_event_lines(spark, data_dir))
+    parsed = parse_lines(read_event_lines(spark, data_dir)).persist()
     quarantine_lines(parsed).write.mode("append").parquet(f"{run_dir}/quarantine")
     write_event_archive(archive_rows(parsed, read_export_files(spark, data_dir)), f"{run_dir}/archive")
+    parsed.unpersist()
     return read_event_archive(spark, f"{run_dir}/archive")
 
 
