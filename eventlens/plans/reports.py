@@ -263,7 +263,7 @@ def religion_graph_components(spark: SparkSession, data_dir: str, min_events: in
     )
 
 
-# --- reference SQL ----------------------------------------------------------
+# --- portable SQL ------------------------------------------------------------
 
 # DuckDB can skip NaN rows through Parquet statistics when testing isnan() on
 # a scanned column, so the SQL below tests NaN through the value's text.

@@ -1,4 +1,4 @@
-"""Compare Spark results with portable reference SQL run on DuckDB."""
+"""Compare Spark results with portable SQL statements of the same results, run on DuckDB."""
 
 from __future__ import annotations
 
