@@ -194,3 +194,18 @@ def test_late_file_report(spark, data_root):
     late = feed_reports.replay_late_rows(spark, data_dir)
     assert report.agg(F.sum("lateRows10")).first()[0] == late.where("window_days = 10").count()
     assert report.where("redelivery").count() > 0 and report.where("delayHours >= 24").count() > 0
+
+
+def test_live_query_appends_closed_windows(spark, scratch_dir):
+    from eventlens.streaming.live import start_live_profiles
+
+    land_scenario(os.path.join(scratch_dir, "landing"))
+    out = os.path.join(scratch_dir, "live10")
+    query = start_live_profiles(spark, os.path.join(scratch_dir, "landing"), out, os.path.join(scratch_dir, "ck10"), 10)
+    query.awaitTermination()
+    got = {(r.windowIndex, r["count"]) for r in spark.read.parquet(out).collect()}
+    assert got == {(0, 3), (1, 2)}
+    out200 = os.path.join(scratch_dir, "live200")
+    query = start_live_profiles(spark, os.path.join(scratch_dir, "landing"), out200, os.path.join(scratch_dir, "ck200"), 200)
+    query.awaitTermination()
+    assert spark.read.schema("count bigint").parquet(out200).count() == 0
