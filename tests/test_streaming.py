@@ -209,3 +209,10 @@ def test_live_query_appends_closed_windows(spark, scratch_dir):
     query = start_live_profiles(spark, os.path.join(scratch_dir, "landing"), out200, os.path.join(scratch_dir, "ck200"), 200)
     query.awaitTermination()
     assert spark.read.schema("count bigint").parquet(out200).count() == 0
+
+
+def test_stream_pair_matrix_equals_replay(spark, feed_sf01, scratch_dir):
+    data_dir, landing = feed_sf01
+    got = jobs.stream_religion_pair_matrix(spark, landing, scratch_dir)
+    want = feed_reports.replay_pair_matrix(spark, data_dir)
+    assert assert_frames_close(got, want.select(*got.columns)) > 0
