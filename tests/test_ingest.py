@@ -175,3 +175,8 @@ def test_second_export_replaces_first(spark, small_dir):
     assert out.count() == direct.count()
     assert out.groupBy("bucket", "country", "religionPrefix", "actorNumber", "windowStart").count().where(
         "count > 1").count() == 0
+
+
+def test_validation_and_quality_on_odd_rows_match_sql(spark, odd_dir):
+    assert_same_rows(ingest.validate_events(spark, odd_dir), odd_dir, ingest.VALIDATE_EVENTS_SQL)
+    assert_same_rows(ingest.ingest_quality_report(spark, odd_dir), odd_dir, ingest.INGEST_QUALITY_REPORT_SQL)
