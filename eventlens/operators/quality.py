@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.keys import url_host
@@ -12,21 +12,29 @@ from eventlens.schema import EVENT_COLUMNS
 def duplicate_events(events: DataFrame) -> DataFrame:
     """Event ids stored in two or more rows, with the number of copies and whether all agree.
 
-    Only rows of repeated ids are compared in full: ids are counted first and
-    the full-row grouping runs on the repeated ids alone. Grouping treats
-    nulls as equal and NaN as equal to NaN.
+    Two aggregations: distinct full rows with their counts, then per id the
+    number of rows and of distinct variants. Both combine map-side, so an id
+    repeated in a large share of the table never gathers its copies in one
+    task. Grouping treats nulls as equal and NaN as equal to NaN.
     """
-    repeated = events.groupBy("globalEventID").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
-    rows = events.join(repeated.select("globalEventID"), "globalEventID", "left_semi")
-    variants = rows.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    variants = events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_id = variants.groupBy("globalEventID").agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("variants"))
-    return per_id.select("globalEventID", F.col("copies").cast("bigint"), (F.col("variants") == 1).alias("identical"))
+    return per_id.where(F.col("copies") >= 2).select(
+        "globalEventID", F.col("copies").cast("bigint"), (F.col("variants") == 1).alias("identical")
+    )
 
 
 def last_copy_per_event(ordered: DataFrame) -> DataFrame:
-    """One row per ``globalEventID``: the last one in table order (needs ``tableOrder``)."""
-    latest = Window.partitionBy("globalEventID").orderBy(F.col("tableOrder").desc())
-    return ordered.withColumn("_copy", F.row_number().over(latest)).where(F.col("_copy") == 1).drop("_copy", "tableOrder")
+    """One row per ``globalEventID``: the last one in table order (needs ``tableOrder``).
+
+    An aggregate (``max_by`` over the row) rather than a window, so copies of an
+    id are reduced map-side however many there are.
+    """
+    columns = [c for c in ordered.columns if c not in ("globalEventID", "tableOrder")]
+    last = ordered.groupBy("globalEventID").agg(
+        F.max_by(F.struct(*columns), F.col("tableOrder")).alias("row")
+    )
+    return last.select("globalEventID", *[F.col(f"row.{c}").alias(c) for c in columns]).select(*ordered.columns[:-1])
 
 
 def source_host_profile(distinct_events: DataFrame) -> DataFrame:

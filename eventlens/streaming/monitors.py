@@ -7,7 +7,7 @@ batches are idempotent and a restart resumes from the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,8 +97,9 @@ class FirstSeenFeed:
     """Pass each event id once: its first line in feed order; later copies are dropped.
 
     The ids already passed are the state. Each batch keeps its first line per id
-    (arrival, then file id, then line number) and anti-joins the ids of earlier
-    batches.
+    (arrival, then file id, then line number; a map-side ``min_by`` aggregate,
+    so a much-repeated id is reduced before the shuffle) and anti-joins the ids
+    of earlier batches.
     """
 
     def __init__(self, state_root: str):
@@ -108,8 +109,9 @@ class FirstSeenFeed:
         spark = batch.sparkSession
         parsed = parse_batch(batch)
         candidates = parsed.where(valid_data() & F.col("globalEventID").isNotNull())
-        order = Window.partitionBy("globalEventID").orderBy("arrival", "file_id", "line_no")
-        first = candidates.withColumn("_n", F.row_number().over(order)).where(F.col("_n") == 1)
+        first = candidates.groupBy("globalEventID").agg(
+            F.min_by(F.struct("file_id", "line_no", "dateAdded"), F.struct("arrival", "file_id", "line_no")).alias("row")
+        ).select("globalEventID", "row.file_id", "row.line_no", "row.dateAdded")
         seen = self.tables.read_before(spark, "seen", SEEN_SCHEMA, batch_id).select("globalEventID")
         new = first.join(seen, "globalEventID", "left_anti").select("globalEventID", "file_id", "line_no", "dateAdded")
         self.tables.write(new, "seen", batch_id)
