@@ -109,6 +109,11 @@ def parse_lines(lines: DataFrame, text_col: str = "line", keep: tuple[str, ...]
     return parsed.withColumn("reason", invalid_reason())
 
 
+def delivered_line() -> Column:
+    """The line as delivered: ``text`` with its trailing CR put back."""
+    return F.when(F.col("crlf"), F.concat(F.col("text"), F.lit("\r"))).otherwise(F.col("text"))
+
+
 def fail_on_invalid(parsed: DataFrame) -> DataFrame:
     """Keep data lines; raise on the first invalid line met."""
     message = F.concat(

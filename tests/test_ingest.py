@@ -180,3 +180,12 @@ def test_second_export_replaces_first(spark, small_dir):
 def test_validation_and_quality_on_odd_rows_match_sql(spark, odd_dir):
     assert_same_rows(ingest.validate_events(spark, odd_dir), odd_dir, ingest.VALIDATE_EVENTS_SQL)
     assert_same_rows(ingest.ingest_quality_report(spark, odd_dir), odd_dir, ingest.INGEST_QUALITY_REPORT_SQL)
+
+
+def test_quarantine_keeps_the_delivered_line(spark, small_dir):
+    from eventlens.plans.jobs import quarantine_lines
+
+    q = quarantine_lines(parse_lines(spark.read.parquet(os.path.join(small_dir, "event_lines.parquet"))))
+    raw = spark.read.parquet(os.path.join(small_dir, "event_lines.parquet"))
+    joined = q.join(raw.withColumnRenamed("line", "raw"), ["file_id", "line_no"])
+    assert joined.count() == q.count() > 0 and joined.where("line <> raw").count() == 0
