@@ -10,7 +10,8 @@ among measure-complete valid rows of all files that arrived before it (ties in
 arrival broken by file id); the first file sees none. A row is late for a
 ``d``-day window size when its window start plus ``d`` days is at or before W.
 Within a micro-batch, W is computed per file, so the rule holds whatever the
-number of files per trigger.
+number of files per trigger; :func:`feed_watermarks` computes the same over a
+whole feed stored as tables.
 """
 
 from __future__ import annotations
@@ -65,18 +66,6 @@ def file_max_days(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("file_id", "arrival").agg(F.max(day).alias("maxDay"))
 
 
-def batch_watermarks(files: DataFrame, carried: int | None) -> DataFrame:
-    """Add ``watermark`` to the files of one micro-batch, given the W carried from earlier batches.
-
-    The batch's files are few (bounded by files per trigger), so one ordered
-    window over them is cheap.
-    """
-    earlier = Window.orderBy("arrival", "file_id").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.max("maxDay").over(earlier)
-    start = F.lit(carried).cast("int")
-    return files.withColumn("watermark", F.greatest(start, before))
-
-
 def feed_watermarks(files: DataFrame) -> DataFrame:
     """Add ``watermark`` to every file of a whole feed (``file_id``, ``arrival``, ``maxDay``).
 
