@@ -42,7 +42,8 @@ ACTOR_ROW_COLUMNS = [
 
 def measures_complete() -> Column:
     """Impact score, tone and event class all present; NaN counts as present."""
-    return F.col("goldstein").isNotNull() & F.col("avgTone").isNotNull() & F.col("quadClass").isNotNull()
+    present = [F.col(m).isNotNull() for m in MEASURES]
+    return present[0] & present[1] & present[2]
 
 
 def complete_measures(events: DataFrame) -> DataFrame:
@@ -148,17 +149,10 @@ def actor_rows(events: DataFrame) -> DataFrame:
 
     ``eventTime`` is ``dateAdded`` at 00:00 UTC in any session time zone.
     """
-    rows = known_actor_rows(events, validate=False)
-    return rows.select(
-        "globalEventID",
-        "actorNumber",
-        "country",
-        "religionPrefix",
-        F.timestamp_millis(F.col("day").cast("bigint") * F.lit(MS_PER_DAY)).alias("eventTime"),
-        "quadClass",
-        "goldstein",
-        "avgTone",
+    rows = known_actor_rows(events, validate=False).withColumn(
+        "eventTime", F.timestamp_millis(F.col("day").cast("bigint") * F.lit(MS_PER_DAY))
     )
+    return rows.select(*ACTOR_ROW_COLUMNS)
 
 
 def clean_actor_rows(

@@ -44,6 +44,7 @@ _COERCE = {
     "boolean": coerce_flag,
 }
 
+# Rejection reasons, in the order they are checked.
 REASONS = ("extra_field", "no_date_added", "short_religion_code", "bad_quad_class")
 
 
@@ -63,14 +64,15 @@ def _short_code(role: int) -> Column:
 def invalid_reason() -> Column:
     """First rule a parsed data line breaks, or NULL; needs ``kind`` and ``extraField``."""
     complete = F.col("goldstein").isNotNull() & F.col("avgTone").isNotNull() & F.col("quadClass").isNotNull()
+    extra_field, no_date_added, short_religion_code, bad_quad_class = REASONS
     return (
         F.when(F.col("kind") != "data", F.lit(None).cast("string"))
-        .when(F.col("extraField"), F.lit("extra_field"))
-        .when(complete & F.col("dateAdded").isNull(), F.lit("no_date_added"))
-        .when(complete & (_short_code(1) | _short_code(2)), F.lit("short_religion_code"))
+        .when(F.col("extraField"), F.lit(extra_field))
+        .when(complete & F.col("dateAdded").isNull(), F.lit(no_date_added))
+        .when(complete & (_short_code(1) | _short_code(2)), F.lit(short_religion_code))
         .when(
             complete & ~F.col("quadClass").between(1, 4) & (_known(1) | _known(2)),
-            F.lit("bad_quad_class"),
+            F.lit(bad_quad_class),
         )
     )
 

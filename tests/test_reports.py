@@ -96,8 +96,6 @@ def test_source_diversity_within_error(spark, small_dir):
 
 
 def test_tone_quantiles_within_rank_error(spark, small_dir):
-    import duckdb
-
     got = reports.tone_quantiles_approx(spark, small_dir).collect()
     cols, rows = run_sql(small_dir, profiles.ACTOR_ROWS_SQL)
     by_key = {}
@@ -105,7 +103,6 @@ def test_tone_quantiles_within_rank_error(spark, small_dir):
         rec = dict(zip(cols, r))
         if rec["quadClass"] in (1, 2, 3, 4) and not math.isnan(rec["avgTone"]):
             by_key.setdefault((rec["country"], rec["religionPrefix"], rec["actorNumber"]), []).append(rec["avgTone"])
-    del duckdb
     assert len(got) == len(by_key)
     for r in got:
         values = sorted(by_key[(r.country, r.religionPrefix, r.actorNumber)])
