@@ -99,7 +99,9 @@ class FirstSeenFeed:
     The ids already passed are the state. Each batch keeps its first line per id
     (arrival, then file id, then line number; a map-side ``min_by`` aggregate,
     so a much-repeated id is reduced before the shuffle) and anti-joins the ids
-    of earlier batches.
+    of earlier batches. Seen ids are stored sorted and only the batch's id
+    range is read back, so when ids rise over time Parquet statistics skip
+    most of the seen set.
     """
 
     def __init__(self, state_root: str):
@@ -111,10 +113,16 @@ class FirstSeenFeed:
         candidates = parsed.where(valid_data() & F.col("globalEventID").isNotNull())
         first = candidates.groupBy("globalEventID").agg(
             F.min_by(F.struct("file_id", "line_no", "dateAdded"), F.struct("arrival", "file_id", "line_no")).alias("row")
-        ).select("globalEventID", "row.file_id", "row.line_no", "row.dateAdded")
-        seen = self.tables.read_before(spark, "seen", SEEN_SCHEMA, batch_id).select("globalEventID")
-        new = first.join(seen, "globalEventID", "left_anti").select("globalEventID", "file_id", "line_no", "dateAdded")
-        self.tables.write(new, "seen", batch_id)
+        ).select("globalEventID", "row.file_id", "row.line_no", "row.dateAdded").cache()
+        low, high = first.agg(F.min("globalEventID"), F.max("globalEventID")).first()
+        seen = (
+            self.tables.read_before(spark, "seen", SEEN_SCHEMA, batch_id)
+            .where(F.col("globalEventID").between(low, high))
+            .select("globalEventID")
+        )
+        new = first.join(seen, "globalEventID", "left_anti")
+        self.tables.write(new.sortWithinPartitions("globalEventID"), "seen", batch_id)
+        first.unpersist()
         parsed.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
