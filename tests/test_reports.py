@@ -245,3 +245,28 @@ def test_key_similarity_equals_brute_force(spark, small_dir):
         rows.sort()
         assert [n for _, n, _ in rows] == [n for n, _ in want[key]]
         assert all(abs(s - w) < 1e-12 for (_, _, s), (_, w) in zip(rows, want[key]))
+
+
+def test_last_copy_in_table_order_with_a_hot_id(spark, scratch_dir):
+    import os
+
+    from eventlens.operators.quality import duplicate_events, last_copy_per_event
+    from eventlens.schema import EVENT_SCHEMA
+    from eventlens.sources.tables import with_table_order
+
+    names = [f.name for f in EVENT_SCHEMA.fields]
+
+    def row(i, tone):
+        values = dict.fromkeys(names)
+        values.update(globalEventID=i, avgTone=tone)
+        return tuple(values[n] for n in names)
+
+    # made-up archive: id 7 repeated 500 times with a changing tone, ids 1-3 once, id 2 twice alike
+    rows = [row(7, float(k)) for k in range(500)] + [row(1, 1.0), row(2, 2.0), row(2, 2.0), row(3, 3.0)]
+    path = os.path.join(scratch_dir, "archive")
+    spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.parquet(path)
+    table = spark.read.parquet(path)
+    last = {r.globalEventID: r.avgTone for r in last_copy_per_event(with_table_order(table)).collect()}
+    assert last == {7: 499.0, 1: 1.0, 2: 2.0, 3: 3.0}
+    dups = {r.globalEventID: (r.copies, r.identical) for r in duplicate_events(table).collect()}
+    assert dups == {7: (500, False), 2: (2, True)}
