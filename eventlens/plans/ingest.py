@@ -128,7 +128,7 @@ def check_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Portable SQL for the parts of line parsing that validation depends on.
-_PARSED_LINES_CTE = r"""
+PARSED_LINES_CTE = r"""
 stripped AS (
   SELECT file_id, line_no,
          CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END AS text,
@@ -146,6 +146,9 @@ parsed AS (
     coalesce(regexp_full_match(t[31], '[\x00-\x20]*([+-]?(NaN|Infinity)|[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)[\x00-\x20]*'), false) AS goldsteinOk,
     coalesce(regexp_full_match(t[35], '[\x00-\x20]*([+-]?(NaN|Infinity)|[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)[\x00-\x20]*'), false) AS toneOk,
     coalesce(regexp_full_match(t[57], '[0-9]{8}') AND t[57][1:4] <> '0000', false) AS dateOk,
+    CASE WHEN coalesce(regexp_full_match(t[57], '[0-9]{8}') AND t[57][1:4] <> '0000', false) THEN
+      CAST(make_date(CAST(t[57][1:4] AS INTEGER), 1, 1) + to_months(CAST(t[57][5:6] AS INTEGER) - 1)
+           + to_days(CAST(t[57][7:8] AS INTEGER) - 1) AS DATE) END AS dateAdded,
     NULLIF(t[38], '') AS c1, NULLIF(t[11], '') AS r1,
     NULLIF(t[45], '') AS c2, NULLIF(t[21], '') AS r2
   FROM tokens
@@ -167,13 +170,13 @@ checked AS (
 
 # Invalid raw lines with the first rule they break.
 VALIDATE_EVENTS_SQL = f"""
-WITH {_PARSED_LINES_CTE}
+WITH {PARSED_LINES_CTE}
 SELECT file_id, line_no, reason FROM checked WHERE reason IS NOT NULL
 """
 
 # Per delivered file, how its lines fared.
 INGEST_QUALITY_REPORT_SQL = f"""
-WITH {_PARSED_LINES_CTE},
+WITH {PARSED_LINES_CTE},
 per_file AS (
   SELECT file_id,
     count(*) AS lines,
