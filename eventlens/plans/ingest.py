@@ -149,6 +149,11 @@ parsed AS (
     CASE WHEN coalesce(regexp_full_match(t[57], '[0-9]{8}') AND t[57][1:4] <> '0000', false) THEN
       CAST(make_date(CAST(t[57][1:4] AS INTEGER), 1, 1) + to_months(CAST(t[57][5:6] AS INTEGER) - 1)
            + to_days(CAST(t[57][7:8] AS INTEGER) - 1) AS DATE) END AS dateAdded,
+    CASE WHEN regexp_full_match(t[1], '[+-]?[0-9]+') THEN TRY_CAST(t[1] AS BIGINT) END AS globalEventID,
+    CASE WHEN regexp_full_match(t[31], '[\x00-\x20]*[+-]?NaN[\x00-\x20]*') THEN CAST('NaN' AS DOUBLE)
+         ELSE TRY_CAST(regexp_replace(trim(t[31], chr(32)), '[dDfF]$', '') AS DOUBLE) END AS goldsteinValue,
+    CASE WHEN regexp_full_match(t[35], '[\x00-\x20]*[+-]?NaN[\x00-\x20]*') THEN CAST('NaN' AS DOUBLE)
+         ELSE TRY_CAST(regexp_replace(trim(t[35], chr(32)), '[dDfF]$', '') AS DOUBLE) END AS toneValue,
     NULLIF(t[38], '') AS c1, NULLIF(t[11], '') AS r1,
     NULLIF(t[45], '') AS c2, NULLIF(t[21], '') AS r2
   FROM tokens

@@ -216,3 +216,16 @@ def test_stream_pair_matrix_equals_replay(spark, feed_sf01, scratch_dir):
     got = jobs.stream_religion_pair_matrix(spark, landing, scratch_dir)
     want = feed_reports.replay_pair_matrix(spark, data_dir)
     assert assert_frames_close(got, want.select(*got.columns)) > 0
+
+
+def test_feed_sql_states_the_late_rule(spark, data_root):
+    from tests.oracle import assert_same_rows
+
+    data_dir = os.path.join(data_root, "sf0.1")
+    assert assert_same_rows(feed_reports.replay_late_rows(spark, data_dir), data_dir, feed_reports.STREAM_LATE_ROWS_SQL) > 0
+    assert_same_rows(feed_reports.late_file_report(spark, data_dir), data_dir, feed_reports.LATE_FILE_REPORT_SQL)
+    assert_same_rows(
+        feed_reports.replay_feed_profiles(spark, data_dir), data_dir,
+        feed_reports.stream_profile_sql((10, 200), with_window_days=True),
+    )
+    assert_same_rows(feed_reports.replay_pair_matrix(spark, data_dir), data_dir, feed_reports.STREAM_RELIGION_PAIR_MATRIX_SQL)
