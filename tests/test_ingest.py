@@ -189,3 +189,22 @@ def test_quarantine_keeps_the_delivered_line(spark, small_dir):
     raw = spark.read.parquet(os.path.join(small_dir, "event_lines.parquet"))
     joined = q.join(raw.withColumnRenamed("line", "raw"), ["file_id", "line_no"])
     assert joined.count() == q.count() > 0 and joined.where("line <> raw").count() == 0
+
+
+def test_export_round_trips_values_exactly(spark, scratch_dir):
+    from eventlens.plans.export import export_profiles, read_export
+    from eventlens.schema import PROFILE_COLUMNS
+
+    cols = ["country", "religionPrefix", "actorNumber", "window_days", *PROFILE_COLUMNS[3:]]
+    rows = [
+        ("US", " CH", 1, 10, 3, 1.0 / 3, float("nan"), 0.25, 0.25, 0.25, 0.25, 0, 1486080000000),
+        ("a,b", "chr", 2, 200, 1, -1e-7, 2.5, 1.0, 0.0, 0.0, 0.0, -1, 1468800000000),
+    ]
+    df = spark.createDataFrame(rows, "country string, religionPrefix string, actorNumber int, window_days int, count bigint, "
+                               "avgGoldstein double, avgAvgTone double, quadClass1Percentage double, quadClass2Percentage double, "
+                               "quadClass3Percentage double, quadClass4Percentage double, windowIndex bigint, windowStart bigint")
+    export_profiles(df.select(*cols), scratch_dir)
+    back = read_export(spark, scratch_dir).collect()
+    got = {(r.bucket, r.country, r.religionPrefix, r.avgGoldstein, r.windowIndex) for r in back}
+    assert ("0", "US", " CH", 1.0 / 3, 0) in got and ("global", "a,b", "chr", -1e-7, -1) in got
+    assert len(back) == 2
