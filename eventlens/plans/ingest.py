@@ -201,3 +201,20 @@ SELECT f.file_id, f.file_name,
   CAST(coalesce(crlf, 0) AS BIGINT) AS crlf
 FROM export_files f LEFT JOIN per_file p ON f.file_id = p.file_id
 """
+
+_EXPECTED_VALUES = ", ".join(f"({pos}, '{name}', '{kind}')" for pos, (name, kind) in enumerate(EVENT_LAYOUT))
+
+# Positional check of the archive's columns, from the database catalogue.
+CHECK_EVENT_SCHEMA_SQL = f"""
+WITH expected(position, expectedName, expectedType) AS (VALUES {_EXPECTED_VALUES}),
+actual AS (
+  SELECT CAST(ordinal_position - 1 AS INTEGER) AS position, column_name AS actualName,
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+              WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date' WHEN 'BOOLEAN' THEN 'boolean'
+              ELSE lower(data_type) END AS actualType
+  FROM information_schema.columns WHERE table_name = 'news_events'
+)
+SELECT CAST(e.position AS INTEGER) AS position, e.expectedName, e.expectedType, a.actualName, a.actualType,
+       coalesce(a.actualName = e.expectedName AND a.actualType = e.expectedType, false) AS ok
+FROM expected e LEFT JOIN actual a ON a.position = e.position
+"""

@@ -208,3 +208,9 @@ def test_export_round_trips_values_exactly(spark, scratch_dir):
     got = {(r.bucket, r.country, r.religionPrefix, r.avgGoldstein, r.windowIndex) for r in back}
     assert ("0", "US", " CH", 1.0 / 3, 0) in got and ("global", "a,b", "chr", -1e-7, -1) in got
     assert len(back) == 2
+
+
+def test_check_event_schema_matches_sql(spark, small_dir):
+    got = ingest.check_event_schema(spark, small_dir)
+    assert assert_same_rows(got, small_dir, ingest.CHECK_EVENT_SCHEMA_SQL) == 58
+    assert got.where("NOT ok").count() > 0
