@@ -645,3 +645,27 @@ DEDUP_EVENTS_SQL = WINDOW_PROFILE_SQL.replace(
     "SELECT * FROM news_events",
     "SELECT * FROM (SELECT * FROM news_events QUALIFY row_number() OVER (PARTITION BY globalEventID) = 1)",
 )
+
+# Connected communities of (country, prefix) keys: nodes are both sides of the
+# interaction pairs; pairs with at least 3 events link their two keys.
+RELIGION_GRAPH_COMPONENTS_SQL = f"""
+WITH RECURSIVE pairs AS ({RELIGION_COUNTRY_INTERACTIONS_SQL}),
+nodes AS (
+  SELECT DISTINCT country1 AS country, prefix1 AS religionPrefix, country1 || '|' || prefix1 AS node FROM pairs
+  UNION
+  SELECT DISTINCT country2, prefix2, country2 || '|' || prefix2 FROM pairs
+),
+links AS (
+  SELECT country1 || '|' || prefix1 AS a, country2 || '|' || prefix2 AS b FROM pairs WHERE events >= 3
+  UNION SELECT country2 || '|' || prefix2, country1 || '|' || prefix1 FROM pairs WHERE events >= 3
+),
+reach(node, other) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT r.node, l.b FROM reach r JOIN links l ON l.a = r.other
+),
+labelled AS (SELECT node, min(other) AS component FROM reach GROUP BY node)
+SELECT n.country, n.religionPrefix, l.component,
+       CAST(count(*) OVER (PARTITION BY l.component) AS BIGINT) AS componentSize
+FROM nodes n JOIN labelled l ON l.node = n.node
+"""

@@ -35,6 +35,7 @@ EXACT = [
     (reports.quad_class_code_consistency, reports.QUAD_CLASS_CODE_CONSISTENCY_SQL),
     (reports.source_host_profile, reports.SOURCE_HOST_PROFILE_SQL),
     (reports.dedup_events, reports.DEDUP_EVENTS_SQL),
+    (reports.religion_graph_components, reports.RELIGION_GRAPH_COMPONENTS_SQL),
 ]
 
 
