@@ -218,3 +218,71 @@ SELECT CAST(e.position AS INTEGER) AS position, e.expectedName, e.expectedType,
        coalesce(a.actualName = e.expectedName AND a.actualType = e.expectedType, false) AS ok
 FROM expected e LEFT JOIN actual a ON a.position = e.position
 """
+
+# Blank characters (U+0001 to U+0020) that may pad a number, as a SQL expression.
+_BLANKS_SQL = " || ".join(f"chr({c})" for c in range(1, 33))
+
+
+def _sql_token(i: int, kind: str) -> str:
+    """Portable SQL for token ``i`` (1-based list index) coerced to ``kind`` as the parser does."""
+    t = f"t[{i}]"
+    double_ok = (
+        f"regexp_full_match({t}, '[\\x00-\\x20]*([+-]?(NaN|Infinity)|[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)"
+        f"([eE][+-]?[0-9]+)?[dDfF]?)[\\x00-\\x20]*')"
+    )
+    if kind == "string":
+        return f"NULLIF({t}, '')"
+    if kind in ("int", "bigint"):
+        target = "INTEGER" if kind == "int" else "BIGINT"
+        return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {target}) END"
+    if kind == "double":
+        core = f"regexp_replace(trim({t}, {_BLANKS_SQL}), '[dDfF]$', '')"
+        return (
+            f"CASE WHEN NOT coalesce({double_ok}, false) THEN NULL "
+            f"WHEN regexp_full_match({t}, '[\\x00-\\x20]*[+-]?NaN[\\x00-\\x20]*') THEN CAST('NaN' AS DOUBLE) "
+            f"ELSE TRY_CAST({core} AS DOUBLE) END"
+        )
+    if kind == "date":
+        return (
+            f"CASE WHEN coalesce(regexp_full_match({t}, '[0-9]{{8}}') AND {t}[1:4] <> '0000', false) THEN "
+            f"CAST(make_date(CAST({t}[1:4] AS INTEGER), 1, 1) + to_months(CAST({t}[5:6] AS INTEGER) - 1) "
+            f"+ to_days(CAST({t}[7:8] AS INTEGER) - 1) AS DATE) END"
+        )
+    if kind == "boolean":
+        return f"NULLIF({t}, '') = '1'"
+    raise ValueError(kind)
+
+
+# Every raw line bound by position to the 58 typed event columns.
+PARSE_EVENTS_SQL = f"""
+WITH stripped AS (
+  SELECT file_id, line_no, CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END AS text
+  FROM event_lines
+),
+tokens AS (SELECT file_id, line_no, string_split(text, chr(9)) AS t FROM stripped)
+SELECT file_id, line_no, {", ".join(f"{_sql_token(i + 1, kind)} AS {name}" for i, (name, kind) in enumerate(EVENT_LAYOUT))}
+FROM tokens
+"""
+
+_ARCHIVE_SELECT = ", ".join(f"p.{name}" for name, _ in EVENT_LAYOUT)
+
+# The typed archive: valid data lines with their origin and file name.
+LOAD_EVENT_ARCHIVE_SQL = f"""
+WITH p AS ({PARSE_EVENTS_SQL}),
+{PARSED_LINES_CTE}
+SELECT p.file_id, p.line_no, f.file_name, {_ARCHIVE_SELECT}
+FROM p JOIN checked c ON c.file_id = p.file_id AND c.line_no = p.line_no
+JOIN export_files f ON f.file_id = p.file_id
+WHERE c.kind = 'data' AND c.reason IS NULL
+"""
+
+# The archive kept current: valid data lines of the latest copy of each file name.
+INCREMENTAL_ARCHIVE_SQL = f"""
+WITH a AS ({LOAD_EVENT_ARCHIVE_SQL}),
+latest AS (
+  SELECT file_id FROM export_files
+  QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY arrived_at DESC, file_id DESC) = 1
+)
+SELECT a.file_name, a.line_no, a.file_id, {", ".join(f"a.{name}" for name, _ in EVENT_LAYOUT)}
+FROM a WHERE a.file_id IN (SELECT file_id FROM latest)
+"""

@@ -214,3 +214,10 @@ def test_check_event_schema_matches_sql(spark, small_dir):
     got = ingest.check_event_schema(spark, small_dir)
     assert assert_same_rows(got, small_dir, ingest.CHECK_EVENT_SCHEMA_SQL) == 58
     assert got.where("NOT ok").count() > 0
+
+
+def test_parse_and_archive_match_sql(spark, small_dir, odd_dir, scratch_dir):
+    for data_dir in (small_dir, odd_dir):
+        assert assert_same_rows(ingest.parse_events(spark, data_dir), data_dir, ingest.PARSE_EVENTS_SQL) > 0
+    archive = ingest.load_event_archive(spark, small_dir, scratch_dir)
+    assert assert_same_rows(archive, small_dir, ingest.LOAD_EVENT_ARCHIVE_SQL) > 0
