@@ -1,9 +1,9 @@
 """Graph reports on event networks: influence ranking and connected communities.
 
 Both run as iterative DataFrame jobs: each round is a join of the current
-values with the edge table and an aggregate by node. Every few rounds the
-values are written with ``checkpoint()`` to the shared checkpoint folder,
-which cuts the lineage so a lost executor never replays earlier rounds.
+values with the edge table and an aggregate by node. Values are written to the
+shared checkpoint folder between rounds, which cuts the lineage so a lost
+executor never replays earlier rounds.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.workdir import ensure_checkpoint_dir
+from eventlens.workdir import ensure_checkpoint_dir, stored
 
 CHECKPOINT_EVERY = 5
 
@@ -67,33 +67,29 @@ def pagerank(
         ranks.unpersist()
         ranks = new
         if done:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} rounds")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node label reachable from each node over undirected ``(a, b)`` edges.
 
-    Min-label propagation: every round each node takes the smallest label among
-    itself and its neighbours; it stops when no label changes.
+    Each round links the larger neighbours of every node to the smallest node
+    around it, then does the same with its smaller neighbours. Trees flatten
+    into stars around their smallest node, so that rounds grow with the
+    logarithm of the longest path. Rounds end when the edges no longer change.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    undirected = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(
-        F.col("a") != F.col("b")
-    ).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for i in range(max_iter):
-        offers = undirected.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), F.col("label").alias("offer")
-        )
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        new = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        new = new.checkpoint() if i % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    low, high = F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")
+    stars = stored(edges.where(F.col("a") != F.col("b")).select(high, low).distinct(), "components")
+    before = None
+    while (now := tuple(stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())) != before:
+        before = now
+        both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("to"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("to").alias("b")).distinct()
+        large = stored(large, "components")
+        least = large.groupBy("a").agg(F.min("b").alias("to"))
+        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("to").alias("b")).where("a != b")
+        stars = stored(small.union(least.select("a", F.col("to").alias("b"))).distinct(), "components")
+    roots = stars.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("label", "node").alias("label"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -30,9 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"{_CONF} must name a folder shared by all executors before running this job"
         )
     root = tempfile.mkdtemp(prefix="eventlens-checkpoints-")
-    spark.conf.set(_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -46,3 +45,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/eventlens/{job}/{uuid.uuid4().hex}"
+
+
+def stored(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` written once to the shared folder and read back, so that no later step computes them again."""
+    path = new_run_dir(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
