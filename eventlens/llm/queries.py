@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe, html_text, language_id, pii, quality_classifier
+from eventlens.llm import bpe, html_text, language_id, phrase_index, pii, quality_classifier, quality_rules
 from eventlens.sources.tables import read_table
 
 
@@ -62,3 +62,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.train(documents.where(~held_out))
     found = documents.select("doc_id", held_out.alias("held_out"), language_id.predictor(model)("text").alias("r"))
     return found.select("doc_id", "held_out", F.col("r.lang").alias("lang_pred"), "r.score")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether it is in keeping with its language and source."""
+    judged = quality_rules.verdicts(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", "counts.*", "base_failed", "kept", "distance")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of benchmark items, and of which."""
+    found = phrase_index.overlaps(read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
+    ids = F.array_sort(F.transform("item_ids", lambda i: i.cast("string")))
+    return found.select(
+        "row.doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), phrase_index.contaminated().alias("contaminated"),
+    )
