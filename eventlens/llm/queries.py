@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe, html_text, language_id, phrase_index, pii, quality_classifier, quality_rules
+from eventlens.llm import bpe, html_text, language_id, ngram_join, phrase_index, pii, quality_classifier, quality_rules
 from eventlens.sources.tables import read_table
 
 
@@ -78,3 +78,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "row.doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), phrase_index.contaminated().alias("contaminated"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to: nine tenths of their three-word shingles shared."""
+    found = ngram_join.near_duplicates(read_table(spark, data_dir, "documents"), n=3, percent=90)
+    return found.select("doc_id", F.col("n_grams").cast("long").alias("n_shingles"), "component_id")
