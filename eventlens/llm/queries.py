@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe, html_text, language_id, ngram_join, phrase_index, pii, quality_classifier, quality_rules
+from eventlens.llm import bpe, html_text, language_id, language_model, ngram_join, phrase_index, pii, quality_classifier, quality_rules
 from eventlens.sources.tables import read_table
 
 
@@ -84,3 +84,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to: nine tenths of their three-word shingles shared."""
     found = ngram_join.near_duplicates(read_table(spark, data_dir, "documents"), n=3, percent=90)
     return found.select("doc_id", F.col("n_grams").cast("long").alias("n_shingles"), "component_id")
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every text under a model of nine tenths of the documents."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = _fold(10) == 0
+    found = language_model.scores(documents, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
