@@ -76,7 +76,8 @@ def with_counts(documents: DataFrame) -> DataFrame:
         "n_repeat_words": F.when(F.size(F.array_distinct("windows")) < F.size("windows"), _covered(F.col("windows"))).otherwise(0),
         "n_capitals": F.col("n_capitals"),
     }
-    return rows.select("row", F.struct(*[counts[c].cast("long").alias(c) for c in COUNTS]).alias("counts"))
+    # Exploding an array of one computes the counts once, however often later columns use them.
+    return rows.select("row", F.explode(F.array(F.struct(*[counts[c].cast("long").alias(c) for c in COUNTS]))).alias("counts"))
 
 
 def base_failed(counts: Column) -> Column:

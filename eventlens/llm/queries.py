@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe, html_text, language_id, language_model, ngram_join, phrase_index, pii, quality_classifier, quality_rules
+from eventlens.llm import bpe, html_text, language_id, language_model, ngram_join, phrase_index, pii, quality_classifier, quality_rules, secret_scan
 from eventlens.sources.tables import read_table
 
 
@@ -92,3 +92,8 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _fold(10) == 0
     found = language_model.scores(documents, ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where texts hold credentials, one row for each."""
+    return secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
