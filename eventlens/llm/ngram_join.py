@@ -8,10 +8,10 @@ takes follows from the set sizes. Overlap counts are accumulated by a product
 of the incidence rows that met, and pairs below the bound that their sizes
 imply are discarded.
 
-Within a block every row is first multiplied with the block's smallest row
-only. Groups of copies are connected after that, and only rows of a block that
-are still in different groups are compared with each other. No link is lost,
-and no group of copies is expanded into its pairs.
+Within a block every row is multiplied with the block's smallest row only.
+Among rows that met the same one but are in different groups after that, whole
+tiles of the matrix are multiplied, which yields only the links. No link is
+lost, and no group of copies is expanded into its pairs.
 
 A text with fewer words than an n-gram has one n-gram, its whole sequence. A
 text without words is linked with nothing. Null counts as empty. Ids must name
@@ -34,6 +34,9 @@ _CLASS_RATIO = 1.4
 #: Blocks that agree beyond the one needed, so that a block without n-grams proves nothing alone.
 _SPARE = 2
 
+#: Rows on each side of a tile, and n-grams that are multiplied at once.
+TILE_ROWS, STRIP_NGRAMS = 500, 4096
+
 
 def ngrams(text: Column, n: int) -> Column:
     """Distinct n-grams of words of ``text`` as 64-bit hashes; A-Z count as lower case."""
@@ -114,6 +117,62 @@ def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     return counted.where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
+def _stars(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the smallest set of each block with the block's other ones."""
+    blocks = members.groupBy("block").agg(F.min("set").alias("a"), F.max("set").alias("most")).where("a < most")
+    return members.join(blocks, "block").where("set != a").select("a", F.col("set").alias("b")).distinct()
+
+
+def linked_across(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links (a, b) between the two sides of a tile, one from each left row to each other group.
+
+    The overlap counts are the product of two incidence matrices, accumulated
+    over strips of the n-grams that both sides have.
+    """
+    sides = [tile[tile["side"] == side].reset_index(drop=True) for side in (0, 1)]
+    if not all(map(len, sides)):
+        return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+    sizes = [side["grams"].map(len).to_numpy() for side in sides]
+    flat = [np.concatenate(side["grams"].to_list()) for side in sides]
+    owner = [np.repeat(np.arange(len(n)), n) for n in sizes]
+    common = np.intersect1d(*flat)
+    shared = np.zeros((len(sizes[0]), len(sizes[1])), np.float32)
+    places = [np.minimum(np.searchsorted(common, f), max(0, len(common) - 1)) for f in flat] if len(common) else []
+    held = [common[p] == f for p, f in zip(places, flat)]
+    for strip in range(0, len(common), STRIP_NGRAMS):
+        width, parts = min(STRIP_NGRAMS, len(common) - strip), []
+        for p, h, o, n in zip(places, held, owner, sizes):
+            inside = h & (p >= strip) & (p < strip + width)
+            part = np.zeros((len(n), width), np.float32)
+            part[o[inside], p[inside] - strip] = 1
+            parts.append(part)
+        shared += parts[0] @ parts[1].T
+    total = sizes[0][:, None] + sizes[1][None, :]
+    labels = [side["label"].to_numpy() for side in sides]
+    left, right = np.nonzero((100 * shared >= percent * (total - shared)) & (labels[0][:, None] != labels[1][None, :]))
+    found = pd.DataFrame({"a": sides[0]["set"].to_numpy()[left], "b": sides[1]["set"].to_numpy()[right], "to": labels[1][right]})
+    return found.drop_duplicates(["a", "to"])[["a", "b"]]
+
+
+def _products_across(met: DataFrame, rows: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links between different groups among the sets that met the same set ``a``.
+
+    Sets outside the group of ``a`` are multiplied with all that met it, in tiles of bounded size.
+    """
+    placed = met.join(groups.withColumnRenamed("node", "b"), "b").join(groups.withColumnsRenamed({"node": "a", "label": "home"}), "a")
+    outside = F.col("label") != F.col("home")
+    tiles = placed.groupBy("a").agg(F.ceil(F.count("*") / TILE_ROWS).alias("all"), F.ceil(F.count(F.when(outside, 1)) / TILE_ROWS).alias("out"), F.count("*").alias("n"))
+    placed = placed.join(tiles.where("out > 0 and n > 1"), "a")
+
+    def dealt(side: int, own: str, other: str) -> DataFrame:
+        place, copies = F.pmod(F.xxhash64("b"), F.col(own)), F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        dealt_ = (placed.where(outside) if side == 0 else placed).select("a", F.col("b").alias("set"), "label", F.lit(side).alias("side"), place.alias(own), copies.alias(other))
+        return dealt_.select("a", "set", "label", "side", "out", "all")
+
+    cells = dealt(0, "out", "all").union(dealt(1, "all", "out")).join(rows, "set")
+    return cells.groupBy("a", "out", "all").applyInPandas(lambda tile: linked_across(tile, percent), "a long, b long")
+
+
 def near_duplicates(documents: DataFrame, n: int, percent: int) -> DataFrame:
     """(doc_id, n_grams, component_id) of every document (doc_id, text).
 
@@ -130,24 +189,15 @@ def near_duplicates(documents: DataFrame, n: int, percent: int) -> DataFrame:
     sets = stored(grams.select("doc_id", F.size("grams").alias("n_grams"), divided("grams").alias("d")).select("doc_id", "n_grams", "d.*"), "ngram-join")
     owners = sets.where("n_grams > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
 
-    members = sets.select("set", F.explode("keys").alias("key"))
-    met = members.groupBy("key").agg(F.min("set").alias("least"), F.max("set").alias("most")).where("least < most").select("key", "least")
-    met = stored(members.join(met, "key").distinct(), "ngram-join")
-    wanted = met.select("set").distinct().join(owners, "set")
+    met = stored(_stars(sets.select("set", F.explode("keys").alias("block"))), "ngram-join")
+    wanted = met.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(owners, "set")
     rows = documents.join(wanted, "doc_id").select("set", ngrams(F.col("text"), n).alias("grams"))
     rows = stored(rows.dropDuplicates(["set"]), "ngram-join")
 
-    pairs = met.where("set != least").select(F.col("least").alias("a"), F.col("set").alias("b")).distinct()
-    links = stored(_linked(pairs, rows, percent), "ngram-join")
-    nodes = rows.select(F.col("set").alias("node"))
-    groups = stored(connected_components(nodes, links), "ngram-join")
-    placed = met.join(groups.withColumnRenamed("node", "set"), "set")
-    open_keys = placed.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("key")
-    apart = placed.join(open_keys, "key").select("key", "set", "label")
-    other = apart.withColumnsRenamed({"set": "b", "label": "other"})
-    rest = apart.withColumnRenamed("set", "a").join(other, "key").where("label < other").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = _linked(rest.distinct().join(pairs, ["a", "b"], "left_anti"), rows, percent)
-    groups = connected_components(nodes, links.union(more))
+    links = stored(_linked(met, rows, percent), "ngram-join")
+    groups = stored(connected_components(rows.select(F.col("set").alias("node")), links), "ngram-join")
+    more = _products_across(met, rows, groups, percent)
+    groups = connected_components(rows.select(F.col("set").alias("node")), links.union(more))
 
     named = groups.withColumnRenamed("node", "set").join(owners, "set")
     names = named.join(named.groupBy("label").agg(F.min("doc_id").alias("component_id")), "label").select("set", "component_id")
