@@ -8,10 +8,10 @@ takes follows from the set sizes. Overlap counts are accumulated by a product
 of the incidence rows that met, and pairs below the bound that their sizes
 imply are discarded.
 
-Within a block every row is multiplied with the block's smallest row only.
-Among rows that met the same one but are in different groups after that, whole
-tiles of the matrix are multiplied, which yields only the links. No link is
-lost, and no group of copies is expanded into its pairs.
+Every row is first multiplied with one row that it met, the smallest. Most
+copies are connected after that. Among rows that met the same one but are in
+different groups, whole tiles of the matrix are multiplied, which yields only
+the links. No link is lost, and no group of copies is expanded into its pairs.
 
 A text with fewer words than an n-gram has one n-gram, its whole sequence. A
 text without words is linked with nothing. Null counts as empty. Ids must name
@@ -34,6 +34,8 @@ _CLASS_RATIO = 1.4
 #: Blocks that agree beyond the one needed, so that a block without n-grams proves nothing alone.
 _SPARE = 2
 
+#: Documents up to this number are picked from the corpus by a broadcast, more by a shuffle.
+BROADCAST_ROWS = 1_000_000
 #: Rows on each side of a tile, and n-grams that are multiplied at once.
 TILE_ROWS, STRIP_NGRAMS = 500, 4096
 
@@ -80,6 +82,11 @@ def block_count(largest: int, percent: int) -> int:
     return most_different + 1 + _SPARE if most_different else 0
 
 
+def set_key(grams: np.ndarray) -> int:
+    """A 64-bit hash of a set of n-grams."""
+    return int(_mixed(grams.view(np.uint64), 5).sum(dtype=np.uint64).view(np.int64))
+
+
 def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys that two linked but unequal sets of n-grams have in common, at least one."""
     keys = []
@@ -118,9 +125,10 @@ def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
 
 
 def _stars(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of the smallest set of each block with the block's other ones."""
+    """Pairs (a, b) of the smallest set of each block with all sets of the block, itself included, if there are others."""
+    members = members.repartition("block")  # one shuffle serves the aggregate and the join
     blocks = members.groupBy("block").agg(F.min("set").alias("a"), F.max("set").alias("most")).where("a < most")
-    return members.join(blocks, "block").where("set != a").select("a", F.col("set").alias("b")).distinct()
+    return members.join(blocks, "block").select("a", F.col("set").alias("b")).distinct()
 
 
 def linked_across(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -161,8 +169,8 @@ def _products_across(met: DataFrame, rows: DataFrame, groups: DataFrame, percent
     """
     placed = met.join(groups.withColumnRenamed("node", "b"), "b").join(groups.withColumnsRenamed({"node": "a", "label": "home"}), "a")
     outside = F.col("label") != F.col("home")
-    tiles = placed.groupBy("a").agg(F.ceil(F.count("*") / TILE_ROWS).alias("all"), F.ceil(F.count(F.when(outside, 1)) / TILE_ROWS).alias("out"), F.count("*").alias("n"))
-    placed = placed.join(tiles.where("out > 0 and n > 1"), "a")
+    tiles = placed.groupBy("a").agg(F.ceil(F.count("*") / TILE_ROWS).alias("all"), F.ceil(F.count(F.when(outside, 1)) / TILE_ROWS).alias("out"))
+    placed = placed.join(tiles.where("out > 0"), "a")
 
     def dealt(side: int, own: str, other: str) -> DataFrame:
         place, copies = F.pmod(F.xxhash64("b"), F.col(own)), F.explode(F.sequence(F.lit(0), F.col(other) - 1))
@@ -180,21 +188,27 @@ def near_duplicates(documents: DataFrame, n: int, percent: int) -> DataFrame:
     component is named by the smallest id that links lead to.
     """
 
-    @F.pandas_udf("set long, keys array<long>")
-    def divided(grams: pd.Series) -> pd.DataFrame:
-        sets = [int(_mixed(g.view(np.uint64), 5).sum(dtype=np.uint64).view(np.int64)) for g in grams]
-        return pd.DataFrame({"set": sets, "keys": [block_keys(g, percent) for g in grams]})
+    @F.pandas_udf("long")
+    def identity(grams: pd.Series) -> pd.Series:
+        return grams.map(set_key)
+
+    @F.pandas_udf("array<long>")
+    def keys(grams: pd.Series) -> pd.Series:
+        return grams.map(lambda g: block_keys(g, percent))
 
     grams = documents.select("doc_id", ngrams(F.col("text"), n).alias("grams"))
-    sets = stored(grams.select("doc_id", F.size("grams").alias("n_grams"), divided("grams").alias("d")).select("doc_id", "n_grams", "d.*"), "ngram-join")
+    sets = stored(grams.select("doc_id", F.size("grams").alias("n_grams"), identity("grams").alias("set")), "ngram-join")
     owners = sets.where("n_grams > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
 
-    met = stored(_stars(sets.select("set", F.explode("keys").alias("block"))), "ngram-join")
-    wanted = met.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(owners, "set")
-    rows = documents.join(wanted, "doc_id").select("set", ngrams(F.col("text"), n).alias("grams"))
+    # The keys are made in a second pass over the texts: stored, they would take as much room as the texts.
+    met = stored(_stars(grams.select(identity("grams").alias("set"), F.explode(keys("grams")).alias("block"))), "ngram-join")
+    wanted = stored(met.select(F.col("b").alias("set")).distinct().join(owners, "set"), "ngram-join")
+    few = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
+    rows = documents.join(few, "doc_id").select("set", ngrams(F.col("text"), n).alias("grams"))
     rows = stored(rows.dropDuplicates(["set"]), "ngram-join")
 
-    links = stored(_linked(met, rows, percent), "ngram-join")
+    nearest = met.where("a != b").groupBy("b").agg(F.min("a").alias("a"))
+    links = stored(_linked(nearest, rows, percent), "ngram-join")
     groups = stored(connected_components(rows.select(F.col("set").alias("node")), links), "ngram-join")
     more = _products_across(met, rows, groups, percent)
     groups = connected_components(rows.select(F.col("set").alias("node")), links.union(more))
