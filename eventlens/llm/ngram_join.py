@@ -20,6 +20,8 @@ one text each; rows may repeat.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -192,17 +194,17 @@ def near_duplicates(documents: DataFrame, n: int, percent: int) -> DataFrame:
     def identity(grams: pd.Series) -> pd.Series:
         return grams.map(set_key)
 
-    @F.pandas_udf("set long, keys array<long>")
-    def divided(grams: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame({"set": grams.map(set_key), "keys": grams.map(lambda g: block_keys(g, percent))})
+    def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for grams in (batch["grams"] for batch in batches):
+            keys = [block_keys(g, percent) for g in grams]
+            yield pd.DataFrame({"set": np.repeat([set_key(g) for g in grams], [len(k) for k in keys]), "block": np.concatenate(keys)})
 
     grams = documents.select("doc_id", ngrams(F.col("text"), n).alias("grams"))
     sets = stored(grams.select("doc_id", F.size("grams").alias("n_grams"), identity("grams").alias("set")), "ngram-join")
     owners = sets.where("n_grams > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
 
     # The keys are made in a second pass over the texts: stored, they would take as much room as the texts.
-    members = grams.select(divided("grams").alias("d")).select("d.set", F.explode("d.keys").alias("block"))
-    met = stored(_stars(members), "ngram-join")
+    met = stored(_stars(grams.select("grams").mapInPandas(members, "set long, block long")), "ngram-join")
     wanted = stored(met.select(F.col("b").alias("set")).distinct().join(owners, "set"), "ngram-join")
     few = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
     rows = documents.join(few, "doc_id").select("set", ngrams(F.col("text"), n).alias("grams"))
