@@ -5,8 +5,8 @@ scripts and other parts that never hold an article are left out by element and
 by the names in class, id and role. Each remaining line has a ratio of text to
 tags; the ratios are smoothed with a Gaussian and split at a threshold between
 two clusters. The region of the page that holds most text above the threshold
-is the article. All its lines are kept, short ones too, but for those below the
-threshold that mostly consist of links.
+is the article. All its lines are kept, short ones too, but for those whose own
+ratio is below the threshold and that mostly consist of links.
 
 A page without text, and a null page, gives an empty text.
 """
@@ -160,12 +160,13 @@ def main_text(html: str | None) -> str:
         return ""
     ratios = np.array([len(text) / (1 + tags) for _, text, tags, _ in lines])
     smooth = np.convolve(np.pad(ratios, 3, mode="edge"), _KERNEL, mode="valid")
-    dense = smooth >= threshold(smooth)
+    cut = threshold(smooth)
+    dense = smooth >= cut
     weight: dict[int, int] = {}
     for (region, text, _, _), high in zip(lines, dense):
         weight[region] = weight.get(region, 0) + high * len(text)
     best = max(weight, key=lambda region: (weight[region], -region))
-    return " ".join(text for (region, text, _, linked), high in zip(lines, dense) if region == best and (high or linked <= MOST_LINKS * len(text)))
+    return " ".join(text for (region, text, _, linked), ratio in zip(lines, ratios) if region == best and (ratio >= cut or linked <= MOST_LINKS * len(text)))
 
 
 def page_text(html: Column) -> Column:

@@ -208,13 +208,14 @@ def near_duplicates(documents: DataFrame, n: int, percent: int) -> DataFrame:
     wanted = stored(met.select(F.col("b").alias("set")).distinct().join(owners, "set"), "ngram-join")
     few = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
     rows = documents.join(few, "doc_id").select("set", ngrams(F.col("text"), n).alias("grams"))
-    rows = stored(rows.dropDuplicates(["set"]), "ngram-join")
+    rows = stored(rows, "ngram-join")
+    nodes = rows.select(F.col("set").alias("node")).distinct()
 
     nearest = met.where("a != b").groupBy("b").agg(F.min("a").alias("a"))
     links = stored(_linked(nearest, rows, percent), "ngram-join")
-    groups = stored(connected_components(rows.select(F.col("set").alias("node")), links), "ngram-join")
+    groups = stored(connected_components(nodes, links), "ngram-join")
     more = _products_across(met, rows, groups, percent)
-    groups = connected_components(rows.select(F.col("set").alias("node")), links.union(more))
+    groups = connected_components(nodes, links.union(more))
 
     named = groups.withColumnRenamed("node", "set").join(owners, "set")
     names = named.join(named.groupBy("label").agg(F.min("doc_id").alias("component_id")), "label").select("set", "component_id")
