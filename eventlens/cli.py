@@ -2,6 +2,7 @@
 
     eventlens archive-job  --data DIR --out DIR        profiles of the typed archive, CSV exports
     eventlens lines-job    --data DIR --out DIR        profiles of raw export lines, invalid lines quarantined
+    eventlens files-job    --path PATH --out DIR       the same from a plain export file or a folder of them; --strict fails on bad lines
     eventlens stream-job   --landing DIR --work DIR    the profile job over delivered files as a stream
     eventlens report NAME  --data DIR --out DIR        any archive report, written as Parquet
 
@@ -26,6 +27,10 @@ def main(argv: list[str] | None = None) -> None:
         p = sub.add_parser(name)
         p.add_argument("--data", required=True)
         p.add_argument("--out", required=True)
+    p = sub.add_parser("files-job")
+    p.add_argument("--path", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--strict", action="store_true")
     p = sub.add_parser("stream-job")
     p.add_argument("--landing", required=True)
     p.add_argument("--work", required=True)
@@ -40,6 +45,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.archive_profile_job(spark, args.data, args.out)
     elif args.command == "lines-job":
         jobs.profile_job_quarantine(spark, args.data, args.out)
+    elif args.command == "files-job":
+        jobs.export_path_profile_job(spark, args.path, args.out, args.strict)
     elif args.command == "stream-job":
         stream_jobs.stream_profile_job(spark, args.landing, args.work)
     else:

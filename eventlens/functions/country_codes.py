@@ -2,7 +2,8 @@
 
 Actor geography carries FIPS 10-4 two-letter codes; coded actor nationality
 carries ISO 3166-1 alpha-3 codes. The table below pairs them for sovereign
-states and a few territories that appear in news coverage, in FIPS order.
+states and territories that appear in news coverage, in FIPS order. The
+Philippines have two rows, as the feed also writes them as PH.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ AU AUT
 BA BHR
 BB BRB
 BC BWA
+BD BMU
 BE BEL
 BF BHS
 BG BGD
@@ -74,12 +76,15 @@ EZ CZE
 FI FIN
 FJ FJI
 FM FSM
+FO FRO
 FR FRA
 GA GMB
 GB GAB
 GG GEO
 GH GHA
+GI GIB
 GJ GRD
+GL GRL
 GM DEU
 GR GRC
 GT GTM
@@ -108,6 +113,7 @@ KN PRK
 KR KIR
 KS KOR
 KU KWT
+KV XKX
 KZ KAZ
 LA LAO
 LE LBN
@@ -150,6 +156,7 @@ NZ NZL
 OD SSD
 PA PRY
 PE PER
+PH PHL
 PK PAK
 PL POL
 PM PAN

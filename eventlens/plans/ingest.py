@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.plans.jobs import quarantine_lines
-from eventlens.schema import EVENT_COLUMNS, EVENT_LAYOUT, N_FIELDS
+from eventlens.schema import EVENT_COLUMNS, EVENT_LAYOUT, N_FIELDS, schema_report
 from eventlens.sources.parse import parse_lines
 from eventlens.sources.tables import read_event_lines, read_export_files, read_news_events
 from eventlens.workdir import new_run_dir
@@ -93,35 +93,6 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def schema_report(table: DataFrame) -> DataFrame:
-    """One row per expected column position: expected and actual name and type, and ``ok``."""
-    actual = [(f.name, f.dataType.simpleString()) for f in table.schema.fields]
-    rows = []
-    for pos, (name, kind) in enumerate(EVENT_LAYOUT):
-        a_name, a_type = actual[pos] if pos < len(actual) else (None, None)
-        rows.append((pos, name, kind, a_name, a_type, a_name == name and a_type == kind))
-    return table.sparkSession.createDataFrame(
-        rows,
-        "position int, expectedName string, expectedType string, actualName string, actualType string, ok boolean",
-    )
-
-
-def require_event_schema(table: DataFrame, by_position: bool = False) -> DataFrame:
-    """Return ``table`` if it has every event column with its type; raise otherwise.
-
-    With ``by_position`` the columns must also be in layout order.
-    """
-    types = {f.name: f.dataType.simpleString() for f in table.schema.fields}
-    if by_position:
-        bad = [r for r in schema_report(table).collect() if not r.ok]
-        problems = [f"{r.position}:{r.expectedName}" for r in bad]
-    else:
-        problems = [name for name, kind in EVENT_LAYOUT if types.get(name) != kind]
-    if problems:
-        raise ValueError(f"event table does not match the 58-column layout: {problems}")
-    return table
-
-
 def check_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positional check of the archive's columns against the 58-column layout."""
     return schema_report(read_news_events(spark, data_dir))

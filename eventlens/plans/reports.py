@@ -22,9 +22,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_news_events(spark, data_dir)
 
 
-def _distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per event id: the last copy in table order."""
-    return quality.last_copy_per_event(with_table_order(_events(spark, data_dir)))
+def _distinct_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """One row per event id: the last copy in table order, with ``columns`` only if any are given."""
+    ordered = with_table_order(_events(spark, data_dir))
+    return quality.last_copy_per_event(ordered.select("globalEventID", *columns, "tableOrder") if columns else ordered)
 
 
 def _profile10(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +163,7 @@ def daily_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per actor-1 country, the distribution of days between an event and its report."""
-    return timeline.reporting_lag_distribution(_distinct_events(spark, data_dir))
+    return timeline.reporting_lag_distribution(_distinct_events(spark, data_dir, "day", "dateAdded", "actor1Geo_countryCode"))
 
 
 # --- quality and sources ----------------------------------------------------
@@ -187,7 +188,9 @@ def quad_class_code_consistency(spark: SparkSession, data_dir: str) -> DataFrame
 
 def source_host_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source host: events, mean tone and share with a religion-coded actor."""
-    return quality.source_host_profile(_distinct_events(spark, data_dir))
+    return quality.source_host_profile(
+        _distinct_events(spark, data_dir, "sourceUrl", "avgTone", "actor1Code_religion1Code", "actor2Code_religion1Code")
+    )
 
 
 def geo_code_country_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import coerce_date, coerce_double, coerce_flag, coerce_int, empty_to_null
 from eventlens.plans import ingest, jobs
-from eventlens.schema import EVENT_COLUMNS, N_FIELDS
+from eventlens.schema import EVENT_COLUMNS, N_FIELDS, require_event_schema
 from eventlens.sources.lines import scan_lines
 from eventlens.sources.parse import parse_lines
 from tests.oracle import assert_same_rows
@@ -127,7 +127,7 @@ def test_check_event_schema_reports_positions(spark, small_dir):
     rows = ingest.check_event_schema(spark, small_dir).orderBy("position").collect()
     assert len(rows) == 58 and rows[0].ok and rows[57].expectedName == "sourceUrl"
     with pytest.raises(ValueError):
-        ingest.require_event_schema(spark.createDataFrame([(1,)], "globalEventID bigint"))
+        require_event_schema(spark.createDataFrame([(1,)], "globalEventID bigint"))
 
 
 def test_profile_job_fails_on_invalid_lines(spark, small_dir, scratch_dir):

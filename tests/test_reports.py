@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.operators import clusters
 from eventlens.plans import profiles, reports
 from tests.oracle import assert_same_rows, run_sql
 
@@ -222,7 +223,8 @@ def test_profile_clusters_assign_each_key_once(spark, small_dir):
     keys = [(r.country, r.religionPrefix) for r in rows]
     assert len(keys) == len(set(keys)) > 6
     assert {r.cluster for r in rows} <= set(range(6)) and len({r.cluster for r in rows}) > 1
-    assert all(r.windows >= 3 for r in rows)
+    every = clusters.key_windows(read_news_events(spark, small_dir)).select("country", "religionPrefix").distinct()
+    assert set(keys) == {tuple(r) for r in every.collect()}
 
 
 def test_key_similarity_equals_brute_force(spark, small_dir):

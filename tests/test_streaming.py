@@ -76,6 +76,17 @@ def test_late_rows_are_dropped_per_window_size(spark, scratch_dir):
     ]
 
 
+def test_an_empty_file_does_not_forget_the_watermark(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    base = dt.datetime(2017, 3, 1, tzinfo=dt.timezone.utc)
+    for k, lines in enumerate([[event(1, "20170203")], [event(2, "20170225")], [], [event(3, "20170204")]]):
+        write_file(landing, k, lines, base + dt.timedelta(hours=k))
+    handler = profile_feed(os.path.join(scratch_dir, "state"), (10,))
+    run_feed(spark, handler, landing, os.path.join(scratch_dir, "ck"), 1)
+    assert counts(profiles_of(handler.final_partials(spark), (10,))) == {(10, 0): 1, (10, 2): 1}
+    assert [r.file_id for r in handler.late_rows(spark).collect()] == [3]
+
+
 def test_batch_size_does_not_change_the_result(spark, scratch_dir):
     land_scenario(os.path.join(scratch_dir, "landing"))
     handler = profile_feed(os.path.join(scratch_dir, "state"), (10, 200))
