@@ -164,15 +164,17 @@ def linked_across(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
     return found.drop_duplicates(["a", "to"])[["a", "b"]]
 
 
-def _products_across(met: DataFrame, rows: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _products_across(met: DataFrame, done: DataFrame, rows: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links between different groups among the sets that met the same set ``a``.
 
     Sets outside the group of ``a`` are multiplied with all that met it, in tiles of bounded size.
+    Where only one set met ``a`` and the pair is ``done`` (a, b) already, nothing is left to do.
     """
     placed = met.join(groups.withColumnRenamed("node", "b"), "b").join(groups.withColumnsRenamed({"node": "a", "label": "home"}), "a")
+    placed = placed.join(done.withColumn("done", F.lit(1)), ["a", "b"], "left")
     outside = F.col("label") != F.col("home")
-    tiles = placed.groupBy("a").agg(F.ceil(F.count("*") / TILE_ROWS).alias("all"), F.ceil(F.count(F.when(outside, 1)) / TILE_ROWS).alias("out"))
-    placed = placed.join(tiles.where("out > 0"), "a")
+    tiles = placed.groupBy("a").agg(F.ceil(F.count("*") / TILE_ROWS).alias("all"), F.ceil(F.count(F.when(outside, 1)) / TILE_ROWS).alias("out"), F.count("*").alias("n"), F.count("done").alias("n_done"))
+    placed = placed.join(tiles.where("out > 0 and not (n = 2 and n_done = 1)"), "a")
 
     def dealt(side: int, own: str, other: str) -> DataFrame:
         place, copies = F.pmod(F.xxhash64("b"), F.col(own)), F.explode(F.sequence(F.lit(0), F.col(other) - 1))
@@ -214,7 +216,7 @@ def near_duplicates(documents: DataFrame, n: int, percent: int) -> DataFrame:
     nearest = met.where("a != b").groupBy("b").agg(F.min("a").alias("a"))
     links = stored(_linked(nearest, rows, percent), "ngram-join")
     groups = stored(connected_components(nodes, links), "ngram-join")
-    more = _products_across(met, rows, groups, percent)
+    more = _products_across(met, nearest, rows, groups, percent)
     groups = connected_components(nodes, links.union(more))
 
     named = groups.withColumnRenamed("node", "set").join(owners, "set")
