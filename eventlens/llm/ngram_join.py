@@ -1,12 +1,14 @@
 """Groups of near-duplicate texts: an exact Jaccard join on word n-grams.
 
 Documents are rows and n-grams columns of a sparse incidence matrix; products
-of two rows count the n-grams that both have. Equal rows collapse first. The
-columns fall into blocks, more of them than two linked sets can differ in, so
-that linked rows agree in whole blocks and meet there. How many blocks that
-takes follows from the set sizes. Overlap counts are accumulated by a product
-of the incidence rows that met, and pairs below the bound that their sizes
-imply are discarded.
+of two rows count the n-grams that both have. Equal rows collapse first. Linked
+rows share so many columns that they have one in common even among the first
+few of each, in any fixed order of columns, and meet there. How many first ones
+that takes follows from the set size. Rare columns come first, so that passages
+which many texts share bring few of them together. Overlap counts are
+accumulated by a product of the incidence rows that met, and pairs below the
+bound that their sizes imply are discarded, most of them by a product of
+profiles: rows folded to a few dozen columns, which never count too little.
 
 Every row is first multiplied with one row that it met, the smallest. Most
 copies are connected after that. Among rows that met the same one but are in
@@ -20,7 +22,7 @@ one text each; rows may repeat.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -31,10 +33,8 @@ from eventlens.llm.text_columns import SPACE, ascii_lower, split_words
 from eventlens.operators.graph import connected_components
 from eventlens.workdir import stored
 
-#: Ratio of the largest to the smallest set size that share one division into blocks.
-_CLASS_RATIO = 1.4
-#: Blocks that agree beyond the one needed, so that a block without n-grams proves nothing alone.
-_SPARE = 2
+#: Counters of n-gram occurrences, shared by n-grams of equal low bits. They only decide the order of columns.
+COUNTERS = 1 << 19
 
 #: Documents up to this number are picked from the corpus by a broadcast, more by a shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -63,47 +63,51 @@ def _mixed(values: np.ndarray, seed: int) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def size_classes(size: int, percent: int) -> list[tuple[int, int]]:
-    """(class, its largest size) of each division that sets of ``size`` take part in.
-
-    A set meets equal or larger ones up to the size that the threshold allows,
-    which may lie in the next class.
-    """
-    low, number = 1, 0
-    while (high := int(low * _CLASS_RATIO)) < size:
-        low, number = high + 1, number + 1
-    own = [(number, high)]
-    if size * 100 // percent > high:
-        own.append((number + 1, int((high + 1) * _CLASS_RATIO)))
-    return own
-
-
-def block_count(largest: int, percent: int) -> int:
-    """Blocks for sets up to ``largest``: linked ones differ in fewer by at least 1 + the spare ones."""
-    most_different = 2 * largest * (100 - percent) // (100 + percent)
-    return most_different + 1 + _SPARE if most_different else 0
-
-
 def set_key(grams: np.ndarray) -> int:
     """A 64-bit hash of a set of n-grams."""
     return int(_mixed(grams.view(np.uint64), 5).sum(dtype=np.uint64).view(np.int64))
 
 
-def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys that two linked but unequal sets of n-grams have in common, at least one."""
-    keys = []
-    for number, largest in size_classes(len(grams), percent) if len(grams) else ():
-        if blocks := block_count(largest, percent):
-            values = grams.view(np.uint64)
-            block = (_mixed(values, 1) % np.uint64(blocks)).astype(np.int64)
-            order = np.argsort(block, kind="stable")
-            filled, starts = np.unique(block[order], return_index=True)
-            sums = np.add.reduceat(_mixed(values, 2)[order], starts)
-            if blocks - len(filled) > _SPARE:
-                empty = np.setdiff1d(np.arange(blocks), filled)
-                filled, sums = np.concatenate([filled, empty]), np.concatenate([sums, np.zeros(len(empty), np.uint64)])
-            keys.append(_mixed(sums + _mixed(filled.astype(np.uint64), 3 + number), 4))
-    return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
+def first_grams(grams: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest n-grams of a set, as many as it takes for linked sets to have one of them in common."""
+    least_shared = -(-percent * len(grams) // 100)
+    return grams[np.lexsort((grams, counts[grams & (COUNTERS - 1)]))[: len(grams) - least_shared + 1]]
+
+
+def _occurrences(grams: DataFrame) -> np.ndarray:
+    """How often the n-grams of each counter occur in ``grams`` (grams)."""
+    counter = F.col("gram").bitwiseAND(F.lit(COUNTERS - 1)).cast("int")
+    found = grams.select(F.explode("grams").alias("gram")).groupBy(counter.alias("counter")).count().toPandas()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"]] = found["count"]
+    return counts
+
+
+def profile(grams: np.ndarray) -> bytes:
+    """How many n-grams of a set fall into each of some even places: two to four on average, so that a byte holds them."""
+    width = 1 << ((len(grams) - 1) // 4).bit_length() if len(grams) else 1
+    return np.bincount(grams & (width - 1), minlength=width).astype(np.uint8).tobytes()
+
+
+def possible_links(left: Sequence[bytes], right: Sequence[bytes], percent: int) -> np.ndarray:
+    """Which sets of ``left`` and ``right`` may link, judged by their profiles: a matrix without false negatives."""
+    found = np.zeros((len(left), len(right)), bool)
+    widths = [np.array([len(p) for p in side]) for side in (left, right)]
+    for wl in np.unique(widths[0]):
+        for wr in np.unique(widths[1]):
+            width, at = min(wl, wr), [np.flatnonzero(widths[0] == wl), np.flatnonzero(widths[1] == wr)]
+            a, b = [
+                np.frombuffer(b"".join(side[i] for i in rows), np.uint8).reshape(len(rows), -1, width).sum(axis=1, dtype=np.int32)
+                for side, rows in zip((left, right), at)
+            ]
+            sizes = b.sum(axis=1)
+            for i, row in zip(at[0], a):
+                size = row.sum()
+                near = 100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes)
+                total = size + sizes[near]
+                shared = (total - np.abs(b[near] - row).sum(axis=1)) // 2
+                found[i, at[1][near]] = 100 * shared >= percent * (total - shared)
+    return found
 
 
 def overlap_counts(left: pd.Series, right: pd.Series) -> np.ndarray:
@@ -111,6 +115,18 @@ def overlap_counts(left: pd.Series, right: pd.Series) -> np.ndarray:
     return np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(left, right)], np.int64)
 
 
+def _possible(pairs: DataFrame, owners: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) that may link by their profiles."""
+
+    @F.pandas_udf("boolean")
+    def possible(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([bool(possible_links([a], [b], percent)[0, 0]) for a, b in zip(left, right)], dtype=bool)
+
+    profiles = owners.select("set", "profile")
+    both = pairs.join(profiles.withColumnsRenamed({"set": "a", "profile": "pa"}), "a").join(profiles.withColumnsRenamed({"set": "b", "profile": "pb"}), "b")
+    return both.where(possible("pa", "pb")).select("a", "b")
+
+
 def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of sets whose overlap reaches the bound of their sizes."""
 
@@ -118,19 +134,16 @@ def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     def product(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series(overlap_counts(left, right))
 
-    sizes = rows.select("set", F.size("grams").alias("n"))
-    possible = pairs.join(sizes.withColumnsRenamed({"set": "a", "n": "na"}), "a").join(sizes.withColumnsRenamed({"set": "b", "n": "nb"}), "b")
-    possible = possible.where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")).select("a", "b")
-    full = possible.join(rows.withColumnsRenamed({"set": "a", "grams": "ga"}), "a").join(rows.withColumnsRenamed({"set": "b", "grams": "gb"}), "b")
+    full = pairs.join(rows.withColumnsRenamed({"set": "a", "grams": "ga"}), "a").join(rows.withColumnsRenamed({"set": "b", "grams": "gb"}), "b")
     counted = full.select("a", "b", (F.size("ga") + F.size("gb")).alias("total"), product("ga", "gb").alias("shared"))
     return counted.where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
 def _stars(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of the smallest set of each block with all sets of the block, itself included, if there are others."""
-    members = members.repartition("block")  # one shuffle serves the aggregate and the join
-    blocks = members.groupBy("block").agg(F.min("set").alias("a"), F.max("set").alias("most")).where("a < most")
-    return members.join(blocks, "block").select("a", F.col("set").alias("b")).distinct()
+    """Pairs (a, b) of the smallest set that has an n-gram with all sets that have it, itself included, if there are others."""
+    members = members.repartition("gram")  # one shuffle serves the aggregate and the join
+    columns = members.groupBy("gram").agg(F.min("set").alias("a"), F.max("set").alias("most")).where("a < most")
+    return members.join(columns, "gram").select("a", F.col("set").alias("b")).distinct()
 
 
 def linked_across(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -164,10 +177,21 @@ def linked_across(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
     return found.drop_duplicates(["a", "to"])[["a", "b"]]
 
 
-def _products_across(met: DataFrame, done: DataFrame, rows: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links between different groups among the sets that met the same set ``a``.
+def possible_across(sides: np.ndarray, labels: np.ndarray, profiles: np.ndarray, percent: int) -> np.ndarray:
+    """Which rows of a tile may link with a row of the other side and another group."""
+    at = [np.flatnonzero(sides == side) for side in (0, 1)]
+    found = labels[at[0]][:, None] != labels[at[1]][None, :]
+    if found.any():
+        found &= possible_links(profiles[at[0]], profiles[at[1]], percent)
+    keep = np.zeros(len(sides), bool)
+    keep[at[0]], keep[at[1]] = found.any(axis=1), found.any(axis=0)
+    return keep
+
 
-    Sets outside the group of ``a`` are multiplied with all that met it, in tiles of bounded size.
+def _tiles_across(met: DataFrame, done: DataFrame, owners: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Tiles (a, out, all) of sets (set, side, label) that met the same set ``a`` and may link across groups.
+
+    Sets outside the group of ``a`` are compared with all that met it, in tiles of bounded size.
     Where only one set met ``a`` and the pair is ``done`` (a, b) already, nothing is left to do.
     """
     placed = met.join(groups.withColumnRenamed("node", "b"), "b").join(groups.withColumnsRenamed({"node": "a", "label": "home"}), "a")
@@ -181,8 +205,15 @@ def _products_across(met: DataFrame, done: DataFrame, rows: DataFrame, groups: D
         dealt_ = (placed.where(outside) if side == 0 else placed).select("a", F.col("b").alias("set"), "label", F.lit(side).alias("side"), place.alias(own), copies.alias(other))
         return dealt_.select("a", "set", "label", "side", "out", "all")
 
-    cells = dealt(0, "out", "all").union(dealt(1, "all", "out")).join(rows, "set")
-    return cells.groupBy("a", "out", "all").applyInPandas(lambda tile: linked_across(tile, percent), "a long, b long")
+    @F.pandas_udf("array<boolean>")
+    def possible(sides: pd.Series, labels: pd.Series, profiles: pd.Series) -> pd.Series:
+        return pd.Series([possible_across(*tile, percent) for tile in zip(sides, labels, profiles)], dtype=object)
+
+    rows = dealt(0, "out", "all").union(dealt(1, "all", "out")).join(owners.select("set", "profile"), "set")
+    columns = ("set", "side", "label", "profile")
+    whole = rows.groupBy("a", "out", "all").agg(*[F.collect_list(c).alias(c) for c in columns])
+    kept = whole.withColumn("keep", possible("side", "label", "profile")).select("a", "out", "all", F.explode(F.arrays_zip("keep", "set", "side", "label")).alias("row"))
+    return kept.where("row.keep").select("a", "out", "all", "row.set", "row.side", "row.label")
 
 
 def near_duplicates(documents: DataFrame, n: int, percent: int) -> DataFrame:
@@ -192,36 +223,44 @@ def near_duplicates(documents: DataFrame, n: int, percent: int) -> DataFrame:
     component is named by the smallest id that links lead to.
     """
 
-    @F.pandas_udf("long")
-    def identity(grams: pd.Series) -> pd.Series:
-        return grams.map(set_key)
+    @F.pandas_udf("set long, profile binary")
+    def folded(grams: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"set": grams.map(set_key), "profile": grams.map(profile)})
 
     def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for grams in (batch["grams"] for batch in batches):
-            keys = [block_keys(g, percent) for g in grams]
-            yield pd.DataFrame({"set": np.repeat([set_key(g) for g in grams], [len(k) for k in keys]), "block": np.concatenate(keys)})
+        for batch in batches:
+            distinct = {set_key(g): g for g in batch["grams"] if len(g)}
+            firsts = [first_grams(g, counts, percent) for g in distinct.values()]
+            sets_ = np.repeat(np.fromiter(distinct, np.int64, len(distinct)), [len(f) for f in firsts])
+            yield pd.DataFrame({"set": sets_, "gram": np.concatenate([np.zeros(0, np.int64), *firsts])})
+
+    def rows_of(found: DataFrame) -> DataFrame:
+        """The incidence rows (set, grams) of the sets ``found`` (set), from one text of each."""
+        wanted = stored(found.distinct().join(owners.select("set", "doc_id"), "set"), "ngram-join")
+        few = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
+        return stored(documents.select("doc_id", "text").join(few, "doc_id").select("set", ngrams(F.col("text"), n).alias("grams")), "ngram-join")
 
     grams = documents.select("doc_id", ngrams(F.col("text"), n).alias("grams"))
-    sets = stored(grams.select("doc_id", F.size("grams").alias("n_grams"), identity("grams").alias("set")), "ngram-join")
-    owners = sets.where("n_grams > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+    sets = stored(grams.select("doc_id", F.size("grams").alias("n_grams"), folded("grams").alias("f")).select("doc_id", "n_grams", "f.*"), "ngram-join")
+    owners = stored(sets.where("n_grams > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("profile").alias("profile")), "ngram-join")
 
-    # The keys are made in a second pass over the texts: stored, they would take as much room as the texts.
-    met = stored(_stars(grams.select("grams").mapInPandas(members, "set long, block long")), "ngram-join")
-    wanted = stored(met.select(F.col("b").alias("set")).distinct().join(owners, "set"), "ngram-join")
-    few = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    rows = documents.join(few, "doc_id").select("set", ngrams(F.col("text"), n).alias("grams"))
-    rows = stored(rows, "ngram-join")
-    nodes = rows.select(F.col("set").alias("node")).distinct()
+    # Each pass makes the n-grams anew: stored, they would take more room than the texts.
+    counts = _occurrences(grams)
+    met = stored(_stars(grams.select("grams").mapInPandas(members, "set long, gram long")), "ngram-join")
+    nodes = met.select(F.col("b").alias("node")).distinct()
 
     nearest = met.where("a != b").groupBy("b").agg(F.min("a").alias("a"))
-    links = stored(_linked(nearest, rows, percent), "ngram-join")
+    pairs = stored(_possible(nearest, owners, percent), "ngram-join")
+    links = stored(_linked(pairs, rows_of(pairs.select(F.explode(F.array("a", "b")).alias("set"))), percent), "ngram-join")
     groups = stored(connected_components(nodes, links), "ngram-join")
-    more = _products_across(met, nearest, rows, groups, percent)
+    tiles = stored(_tiles_across(met, nearest, owners, groups, percent), "ngram-join")
+    cells = tiles.join(rows_of(tiles.select("set")), "set")
+    more = cells.groupBy("a", "out", "all").applyInPandas(lambda tile: linked_across(tile, percent), "a long, b long")
     groups = connected_components(nodes, links.union(more))
 
-    named = groups.withColumnRenamed("node", "set").join(owners, "set")
+    named = groups.withColumnRenamed("node", "set").join(owners.select("set", "doc_id"), "set")
     names = named.join(named.groupBy("label").agg(F.min("doc_id").alias("component_id")), "label").select("set", "component_id")
-    copies = owners.join(names, "set", "left").select("set", F.coalesce("component_id", "doc_id").alias("component_id"))
-    found = sets.drop("keys").join(copies, "set", "left")
+    copies = owners.select("set", "doc_id").join(names, "set", "left").select("set", F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = sets.drop("profile").join(copies, "set", "left")
     component = F.when(F.col("n_grams") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return found.select("doc_id", "n_grams", component.alias("component_id"))
