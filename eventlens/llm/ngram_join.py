@@ -76,10 +76,18 @@ def first_grams(grams: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarr
 
 def _occurrences(grams: DataFrame) -> np.ndarray:
     """How often the n-grams of each counter occur in ``grams`` (grams)."""
-    counter = F.col("gram").bitwiseAND(F.lit(COUNTERS - 1)).cast("int")
-    found = grams.select(F.explode("grams").alias("gram")).groupBy(counter.alias("counter")).count().toPandas()
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for g in batch["grams"]:
+                np.add.at(total, g & (COUNTERS - 1), 1)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"counter": used, "n": total[used]})
+
+    found = grams.select("grams").mapInPandas(add_up, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(COUNTERS, np.int64)
-    counts[found["counter"]] = found["count"]
+    counts[found["counter"]] = found["n"]
     return counts
 
 
