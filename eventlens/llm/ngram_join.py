@@ -13,7 +13,7 @@ profiles: rows folded to a few dozen columns, which never count too little.
 Every row is first multiplied with one row that it met, the smallest. Most
 copies are connected after that. Among rows that met the same one but are in
 different groups, whole tiles of the matrix are multiplied, which yields only
-the links. No link is lost, and no group of copies is expanded into its pairs.
+links that connect groups. No connection is lost, and no group of copies is expanded into its pairs.
 
 A text with fewer words than an n-gram has one n-gram, its whole sequence. A
 text without words is linked with nothing. Null counts as empty. Ids must name
@@ -154,8 +154,24 @@ def _stars(members: DataFrame) -> DataFrame:
     return members.join(columns, "gram").select("a", F.col("set").alias("b")).distinct()
 
 
+def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Entries (row, column) of a matrix of links that connect all that its links connect: fewer than rows and columns."""
+    found, waiting = [], [linked.any(axis=1), linked.any(axis=0)]
+    while waiting[0].any():
+        side, reached = 0, np.flatnonzero(waiting[0])[:1]
+        waiting[0][reached] = False
+        while len(reached):
+            links = linked[reached] if side == 0 else linked[:, reached].T
+            new = np.flatnonzero(links.any(axis=0) & waiting[1 - side])
+            origin = reached[links[:, new].argmax(axis=0)]
+            found += zip(*((origin, new) if side == 0 else (new, origin)))
+            waiting[1 - side][new] = False
+            side, reached = 1 - side, new
+    return found
+
+
 def linked_across(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links (a, b) between the two sides of a tile, one from each left row to each other group.
+    """Links (a, b) between groups on the two sides of a tile, as few as connect all that are linked.
 
     The overlap counts are the product of two incidence matrices, accumulated
     over strips of the n-grams that both sides have.
@@ -180,9 +196,9 @@ def linked_across(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
         shared += parts[0] @ parts[1].T
     total = sizes[0][:, None] + sizes[1][None, :]
     labels = [side["label"].to_numpy() for side in sides]
-    left, right = np.nonzero((100 * shared >= percent * (total - shared)) & (labels[0][:, None] != labels[1][None, :]))
-    found = pd.DataFrame({"a": sides[0]["set"].to_numpy()[left], "b": sides[1]["set"].to_numpy()[right], "to": labels[1][right]})
-    return found.drop_duplicates(["a", "to"])[["a", "b"]]
+    linked = (100 * shared >= percent * (total - shared)) & (labels[0][:, None] != labels[1][None, :])
+    links = np.array(spanning_links(linked), np.int64).reshape(-1, 2)
+    return pd.DataFrame({"a": sides[0]["set"].to_numpy()[links[:, 0]], "b": sides[1]["set"].to_numpy()[links[:, 1]]})
 
 
 def possible_across(sides: np.ndarray, labels: np.ndarray, profiles: np.ndarray, percent: int) -> np.ndarray:

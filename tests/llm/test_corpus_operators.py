@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from eventlens.llm import language_model, ngram_join, phrase_index, quality_rules
@@ -117,3 +118,35 @@ def test_quality_rules(spark):
     assert [verdicts[i].base_failed for i in range(420, 424)] == [True] * 4 and not verdicts[405].base_failed and not verdicts[405].kept
     assert verdicts[423].counts.n_repeat_words == 28
     assert quality_rules.kept_documents(documents.limit(0)).count() == 0
+
+
+def test_spanning_links_connect_what_the_matrix_connects():
+    draw = np.random.default_rng(3)
+    for rows, columns, share in [(1, 1, 1), (0, 3, 0), (4, 0, 0), (30, 40, 0.02), (30, 40, 0.05), (20, 20, 0.9)]:
+        linked = draw.random((rows, columns)) < share
+        links = ngram_join.spanning_links(linked)
+        assert all(linked[link] for link in links) and len(links) <= max(0, rows + columns - 1)
+
+        def reachable(pairs):
+            name = {("r", i): ("r", i) for i in range(rows)} | {("c", j): ("c", j) for j in range(columns)}
+            for i, j in pairs:
+                old, new = name["r", i], name["c", j]
+                name = {k: new if v == old else v for k, v in name.items()}
+            groups = {}
+            for k, v in name.items():
+                groups.setdefault(v, set()).add(k)
+            return sorted(map(sorted, groups.values()))
+
+        assert reachable(links) == reachable(zip(*np.nonzero(linked)))
+
+
+def test_profiles_never_rule_out_a_link():
+    draw = np.random.default_rng(5)
+    for size in (1, 3, 17, 200, 3000):
+        for percent in (80, 90):
+            one = draw.integers(-(2**62), 2**62, size)
+            for changed in range(0, size, 1 + size // 20):
+                other = np.concatenate([one[changed:], draw.integers(-(2**62), 2**62, draw.integers(0, changed + 1))])
+                shared = len(np.intersect1d(one, other))
+                if 100 * shared >= percent * (len(one) + len(other) - shared):
+                    assert ngram_join.possible_links([ngram_join.profile(one)], [ngram_join.profile(other)], percent).all()
