@@ -30,16 +30,13 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason")
 
 
-# Writers per dateAdded partition: a day holding a large share of the rows is
-# still written by several tasks, while each day gets at most this many files.
-WRITERS_PER_DAY = 16
-
-
 def write_event_archive(archive: DataFrame, path: str) -> None:
-    """Write typed events partitioned by ``dateAdded``, replacing only the dates written."""
-    salt = F.pmod(F.xxhash64("file_id", "line_no"), F.lit(WRITERS_PER_DAY))
+    """Write typed events partitioned by ``dateAdded``, replacing only the dates written.
+
+    Small days share a task, and a large day is split over as many as its size takes.
+    """
     (
-        archive.repartition("dateAdded", salt)
+        archive.hint("rebalance", "dateAdded")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dateAdded")

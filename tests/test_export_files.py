@@ -9,8 +9,8 @@ from pyspark.errors import PySparkException
 from eventlens.functions.country_codes import code_pairs
 from eventlens.operators import graph
 from eventlens.plans import jobs
-from eventlens.plans.export import read_export
-from eventlens.schema import EVENT_COLUMNS, require_event_schema
+from eventlens.plans.export import export_profiles, read_export
+from eventlens.schema import EVENT_COLUMNS, PROFILE_SCHEMA, require_event_schema
 
 
 def _line(event_id, day, tone):
@@ -68,3 +68,11 @@ def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(49)] + [(51, 50), (55, 55)], "a int, b int")
     labels = {r.node: r.label for r in graph.connected_components(nodes, edges).collect()}
     assert labels == {i: 0 if i < 50 else 50 if i < 52 else i for i in range(60)}
+
+
+def test_export_keeps_empty_and_padded_keys(spark, tmp_path):
+    row = {"count": 1, "window_days": 200, "actorNumber": 1, "windowIndex": 0, "windowStart": 0}
+    keys = [("", "CHR"), (" U", ""), (None, "MOS"), ('a"b,c', "JEW")]
+    rows = spark.createDataFrame([row | {"country": c, "religionPrefix": r} for c, r in keys], f"{PROFILE_SCHEMA.simpleString()[7:-1]},window_days:int")
+    export_profiles(rows, str(tmp_path))
+    assert {(r.country, r.religionPrefix) for r in read_export(spark, str(tmp_path)).collect()} == set(keys)
