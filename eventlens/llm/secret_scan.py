@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.sampling import drawn
 from eventlens.workdir import stored
 
-#: Most labelled findings that a forest is trained on.
+#: Most labelled findings of either kind that a forest is trained on.
 TRAINING_FINDINGS = 50_000
 LEAST_PROBABILITY = 0.5
 REMOVED = "[secret removed]"
@@ -113,7 +113,10 @@ def find_secrets(documents: DataFrame, reviewed: DataFrame | None = None) -> Dat
     if not n_secret or n_secret == n:
         return found.where("label is distinct from 0").select("doc_id", "start", "end", F.lit(1.0).alias("probability"))
     found = found.withColumn("vector", array_to_vector("features"))
-    labelled = found.where("label is not null").where(drawn(F.struct("doc_id", "start"), n, TRAINING_FINDINGS))
+    # Each kind is drawn for itself, so that rare secrets are not lost among many harmless strings.
+    of_kind = F.when(F.col("label") == 1, n_secret).otherwise(n - n_secret)
+    labelled = found.where("label is not null").where(drawn(F.struct("doc_id", "start"), of_kind, TRAINING_FINDINGS))
+    n, n_secret = labelled.agg(F.count("*"), F.sum("label")).first()
     # Either kind counts alike, however rare it is.
     weight = F.when(F.col("label") == 1, n / n_secret).otherwise(n / (n - n_secret))
     forest = RandomForestClassifier(featuresCol="vector", labelCol="label", weightCol="weight", numTrees=40, maxDepth=6, seed=7)

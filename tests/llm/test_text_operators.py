@@ -114,3 +114,13 @@ def test_secrets_are_found_and_removed(spark):
     assert clean[0].text == f'On the hill api token = "{secret_scan.REMOVED}" and more' and clean[0].spans == "kept"
     assert all(clean[i].text == text for i, text in rows[30:])
     assert secret_scan.find_secrets(documents.limit(0)).count() == 0
+
+
+def test_rare_secrets_are_learned_from(spark, monkeypatch):
+    # All keys are random strings made up for this test.
+    monkeypatch.setattr(secret_scan, "TRAINING_FINDINGS", 100)
+    draw = random.Random(8)
+    rows = [(i, f'On the hill api token = "{_key(draw)}" and more') for i in range(5)]
+    rows += [(100 + i, " ".join(f"See commit {_key(draw)} in the log." for _ in range(50))) for i in range(400)]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == list(range(5))
