@@ -1,7 +1,8 @@
 """Credentials left in texts, without the usual false alarms.
 
-Patterns propose long random-looking strings and quoted values with a
-credential's name before them. A random forest then decides by the candidate's
+Patterns propose long random-looking strings, tokens of several such strings
+joined by dots, and values with a credential's name before them, quoted or not.
+A random forest then decides by the candidate's
 length, how its characters change between letters, digits and cases, how much
 of it is made of words of the same text, whether it is part of a path, and the
 words beside it.
@@ -39,9 +40,16 @@ CREDENTIAL_WORDS = frozenset("api apikey auth authorization bearer credential cr
 PUBLIC_WORDS = frozenset("checksum commit digest etag guid hash integrity md5 revision rev sha sha1 sha256 sha512 uuid version".split())
 
 _LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+")
-_QUOTED = re.compile(r"""(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|api_?key|credentials?)["']?\s{0,3}[:=]\s{0,3}(["'])([^\s"']{8,200})\1""")
+_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9_=-]++(?:\.[A-Za-z0-9_=-]*+)+(?<!\.)")
+_NAME = r"""(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|api_?key|credentials?)["']?\s{0,3}[:=]\s{0,3}"""
+_QUOTED = re.compile(_NAME + r"""(["'])((?:(?!\1)\S){8,}+)\1""")
+#: Ends before a space, the next setting of a list, a closing tag, and a quote that closes the whole setting.
+_UNQUOTED = re.compile(_NAME + r"""(?!["'])((?:(?![&;,]\w[\w ]*+=|</?[a-z][a-z0-9]*+\s*+/?+>|["'](?:[\s,;:)\]}>&]|$))\S){8,}+)""")
+_CALL = re.compile(r"(?:[A-Za-z_]{3,}+[0-9]*+\.?|[a-z]{2}\.)++[(\[](?:.*[)\]]|['\"].*)?")
+_CAMEL = re.compile("[A-Z]?[a-z]{2,}+(?:[A-Z][a-z]{2,}+)*+")
+_PLAIN_PIECE = re.compile("[A-Z]?[a-z]+|[0-9]+")
 #: Formats that well-known services give their keys.
-_KNOWN = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}|sk_live_[A-Za-z0-9]{20,}|AIza[A-Za-z0-9_-]{35}|glpat-[A-Za-z0-9_-]{20,}")
+_KNOWN = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}|sk_live_[A-Za-z0-9]{20,}|AIza[A-Za-z0-9_-]{35}|glpat-[A-Za-z0-9_-]{20,}|eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 _UUID = re.compile(r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 _WORD = re.compile(r"[A-Za-z][a-z]+|[A-Z]+|[0-9]+")
 _NEAR = 40
@@ -51,20 +59,47 @@ def _kind(c: str) -> int:
     return 0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3
 
 
-def _spans(text: str) -> Iterator[tuple[int, int]]:
-    """Candidates from left to right; where two overlap, the first and longer one."""
-    found = sorted([m.span() for m in _LONG.finditer(text)] + [m.span(2) for m in _QUOTED.finditer(text)], key=lambda s: (s[0], -s[1]))
-    end = 0
-    for start, stop in found:
-        if start >= end:
-            yield start, stop
-            end = stop
+def _without_closing(text: str, start: int, end: int) -> int:
+    """The end of an unquoted value without the punctuation of the sentence or call around it."""
+    while end > start and (text[end - 1] in ".,;:" or text[end - 1] in ")]}" and text.find("([{"[")]}".index(text[end - 1])], start, end) < 0):
+        end -= 1
+    return end
+
+
+def _is_wording(value: str) -> bool:
+    """Whether an unquoted value consists of words, or is a name or call in a program."""
+    parts = [p for p in re.split("[._/'’-]+", value.rstrip("!?")) if p]
+    return bool(_CALL.fullmatch(value)) or all(p.isalpha() and (p[1:] == p[1:].lower() or p == p.upper() or bool(_CAMEL.fullmatch(p))) for p in parts)
+
+
+def _is_token(value: str) -> bool:
+    """Whether dots join the parts of one token, not the names in a path, host or file name."""
+    parts = value.split(".")
+    return max(map(len, parts)) >= 16 and not any(map(_PLAIN_PIECE.fullmatch, parts))
+
+
+def _spans(text: str) -> Iterator[tuple[int, int, str]]:
+    """Candidates from left to right, none within another: named values come first, then tokens, then long strings."""
+    named = [(*m.span(2), "quoted") for m in _QUOTED.finditer(text)]
+    named += [(m.start(1), end, "unquoted") for m in _UNQUOTED.finditer(text) if (end := _without_closing(text, *m.span(1))) - m.start(1) >= 8]
+    tokens = [(*m.span(), "") for m in _TOKEN.finditer(text) if _is_token(m.group())]
+    found: list[tuple[int, int, str]] = []
+    for more in (named, tokens, [(*m.span(), "") for m in _LONG.finditer(text)]):
+        kept, end, at = [], 0, 0
+        for span in sorted(more, key=lambda s: (s[0], -s[1])):
+            while at < len(found) and found[at][1] <= span[0]:
+                at += 1
+            if span[0] >= end and (at == len(found) or found[at][0] >= span[1]):
+                kept.append(span)
+                end = span[1]
+        found = sorted(found + kept)
+    yield from found
 
 
 def candidates(text: str | None) -> list[dict]:
     """Spans that may be secrets, with their features and the label that a clear rule gives."""
     found, words = [], None
-    for start, end in _spans(text) if text else ():
+    for start, end, setting in _spans(text) if text else ():
         if words is None:
             words = Counter(w.lower() for w in re.findall("[A-Za-z]{3,}", text))
         value = text[start:end]
@@ -74,21 +109,22 @@ def candidates(text: str | None) -> list[dict]:
         near = [w.lower() for w in re.findall("[A-Za-z0-9]+", before)[-3:]]
         own = [w for w in _WORD.findall(value) if len(w) > 2 and w.isalpha()]
         covered = sum(len(w) for w in own if words[w.lower()] > (w == value)) / n
-        named, public = not CREDENTIAL_WORDS.isdisjoint(near), not PUBLIC_WORDS.isdisjoint(near)
+        named, public = bool(setting) or not CREDENTIAL_WORDS.isdisjoint(near), not PUBLIC_WORDS.isdisjoint(near)
         in_path = before[-1:] in ("/", "\\", ".", "@") or after[:1] in ("/", "\\", "@") or value.count("/") > 2 or bool(re.match(r"\.[a-z]{2,4}\b", after))
         entropy = -sum(k / n * math.log2(k / n) for k in Counter(value).values())
         assigned = bool(re.search(r"[:=]\s*[\"']?$", before))
         random = counts[0] >= 2 and counts[0] < n and entropy > 2.5
-        if _KNOWN.fullmatch(value) or named and assigned and random and not in_path:
+        wording = setting == "unquoted" and _is_wording(value)
+        if _KNOWN.fullmatch(value) or not wording and named and assigned and random and not in_path:
             label = 1
-        elif counts[0] in (0, n) and not (named and assigned) or _UUID.fullmatch(value) or public or in_path or entropy < 2:
+        elif counts[0] in (0, n) and not (named and assigned) or _UUID.fullmatch(value) or public or in_path or wording or entropy < 2:
             label = 0
         else:
             label = None
         changes = Counter(zip(kinds, kinds[1:]))
         features = [
             math.log(n), entropy, covered, *(counts[k] / n for k in range(4)), sum(v for (a, b), v in changes.items() if a != b) / n,
-            (changes[0, 1] + changes[1, 0] + changes[0, 2] + changes[2, 0]) / n, (changes[1, 2] + changes[2, 1]) / n, in_path, named, public, assigned,
+            (changes[0, 1] + changes[1, 0] + changes[0, 2] + changes[2, 0]) / n, (changes[1, 2] + changes[2, 1]) / n, in_path, named, public, assigned, wording,
         ]
         found.append({"start": start, "end": end, "label": label, "features": [float(f) for f in features]})
     return found

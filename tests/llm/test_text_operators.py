@@ -124,3 +124,16 @@ def test_rare_secrets_are_learned_from(spark, monkeypatch):
     rows += [(100 + i, " ".join(f"See commit {_key(draw)} in the log." for _ in range(50))) for i in range(400)]
     found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(r.doc_id for r in found) == list(range(5))
+
+
+def test_secrets_are_proposed_whole():
+    # All passwords and tokens are made up for this test.
+    web_token = "eyJhbGciOiJIUzI1NiJ9." + "eyJzdWIiOiIxMjM0NTY3ODkwIn" * 9 + ".Sfl2KxwRJSMeKKF2QT4fwpMeJf36POk6yJV"
+    cases = {
+        "Your password: Xk9#mQ2!vL.": "Xk9#mQ2!vL", "login(password=Xk9#mQ2!vL)": "Xk9#mQ2!vL", "?token=abcd1234#efgh&user=me": "abcd1234#efgh",
+        f'token = "{web_token}"': web_token, f"It sent {web_token} twice": web_token, f'secret: "{"a1B#x9Qz" * 40}"': "a1B#x9Qz" * 40,
+    }
+    for text, secret in cases.items():
+        assert [(text[c["start"] : c["end"]], c["label"]) for c in secret_scan.candidates(text)] == [(secret, 1)]
+    for text in ("Our secret: everything counts", "token = sha256(payload)", "see main.3f4a5b6c7d8e9f0a1b2c.js", "www.averylonghostname1.example.com"):
+        assert all(c["label"] == 0 for c in secret_scan.candidates(text))
