@@ -2,11 +2,12 @@
 
 Parser events build a page's lines of text, one per block, while menus, forms,
 scripts and other parts that never hold an article are left out by element and
-by the names in class, id and role. Each remaining line has a ratio of text to
-tags; the ratios are smoothed with a Gaussian and split at a threshold between
-two clusters. The region of the page that holds most text above the threshold
-is the article. All its lines are kept, short ones too, but for those whose own
-ratio is below the threshold and that mostly consist of links.
+by the names in class, id and role. An element that holds most of the page's
+text, or its main element, is kept whatever its name. Each remaining line has a
+ratio of text to tags; the ratios are smoothed with a Gaussian and split at a
+threshold between two clusters. The region of the page that holds most text above
+the threshold is the article. All its lines are kept, short ones too, but for
+those whose own ratio is below the threshold and that mostly consist of links.
 
 A page without text, and a null page, gives an empty text.
 """
@@ -23,13 +24,18 @@ from pyspark.sql import functions as F
 
 #: Elements whose content is never part of an article.
 SKIPPED = frozenset("head script style noscript template svg math iframe object nav aside footer form button select textarea dialog menu".split())
-#: Words in class, id or role that mark the same; only on elements that group blocks.
+#: Names in class, id or role that mark the same; only on elements that group blocks.
 SKIPPED_NAMES = frozenset(
-    "ad ads alert advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
-    "masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo promotion related replies reply respond "
+    "ad ads alert advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies footer "
+    "masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo promotion related "
     "search share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split()
 )
-NAMED = frozenset("div section ul ol dl table p span header details article".split())
+#: Names of what readers wrote, which may be longer than the article.
+READERS_NAMES = frozenset("comment comments disqus replies reply respond".split())
+HEADER_NAMES = frozenset(("header",))
+#: Words that are joined to these names without a change of meaning, as in "ad-container" or "site-header".
+JOINED_WORDS = frozenset("area block bottom box buttons container links list main page posts section site top wrap wrapper".split())
+NAMED = frozenset("div section ul ol dl table p span header details".split())
 #: Elements that stand for an article where a page has them.
 ARTICLES = frozenset(("article", "main"))
 BLOCKS = frozenset(
@@ -43,26 +49,39 @@ CLOSED_BY_NEXT = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "t
 SMOOTHING_LINES = 1.0
 #: A line below the threshold with a larger part of its text in links is left out.
 MOST_LINKS = 0.5
-_NAME = re.compile(r"[a-z]+")
+_NAME_WORD = re.compile("(?<![0-9a-z])[a-z]+")
 _KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SMOOTHING_LINES) ** 2)
 _KERNEL /= _KERNEL.sum()
 
 
+def _named(given: list[list[str]], names: frozenset[str]) -> bool:
+    """Whether one of the given names, each a list of words, is one of ``names``."""
+    return any(not names.isdisjoint(words) and all(w in names or w in SKIPPED_NAMES or w in JOINED_WORDS for w in words) for words in given)
+
+
 class _Lines(HTMLParser):
-    """Collects (region, text, tags, characters in links) of each line."""
+    """Collects (region, text, tags, characters in links) of each line.
 
-    def __init__(self) -> None:
+    Elements are numbered in order; those in ``spared`` are not skipped for their names.
+    """
+
+    def __init__(self, spared: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[int, str, int, int]] = []
         self.articles: set[int] = set()
-        self._open: list[tuple[str, bool, int]] = []  # tag, skipped, region
+        self.chars = 0
+        self.named: dict[int, int] = {}  # characters in each element that is skipped for its names
+        self._spared = spared
+        self._number = 0
+        self._open: list[tuple[str, int, int, int, int]] = []  # tag, skipped, region, number if named, characters before
         self._count: dict[str, int] = {}
         self._text: list[str] = []
         self._tags = self._linked = 0
         self._link = False
 
-    def _skipped(self) -> bool:
-        return bool(self._open) and self._open[-1][1]
+    def _skipped(self) -> int:
+        """0 in kept elements, 1 in those skipped for their names only, 2 in others."""
+        return self._open[-1][1] if self._open else 0
 
     def _region(self) -> int:
         return self._open[-1][2] if self._open else 0
@@ -76,13 +95,16 @@ class _Lines(HTMLParser):
     def _close(self, tag: str) -> None:
         if self._count.get(tag):
             while True:
-                name = self._open.pop()[0]
+                name, _, _, number, before = self._open.pop()
                 self._count[name] -= 1
+                if number:
+                    self.named[number] = self.chars - before
                 if name == tag:
                     return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._tags += 1
+        self._number += 1
         if tag == "br":
             self._text.append(" ")
         if tag == "a":
@@ -99,17 +121,19 @@ class _Lines(HTMLParser):
         if tag in VOID or tag not in BLOCKS and tag not in SKIPPED and tag != "span":
             return
         given = dict(attrs)
-        names = _NAME.findall(" ".join(given.get(k) or "" for k in ("class", "id", "role")).lower()) if tag in NAMED else ()
+        names = [_NAME_WORD.findall(n) for k in ("class", "id", "role") for n in (given.get(k) or "").lower().split()] if tag in NAMED else []
         region = self._region()
-        page_header = region not in self.articles and (tag == "header" or "header" in names)
-        skipped = (
-            self._skipped() or tag in SKIPPED or page_header or "hidden" in given or given.get("aria-hidden") == "true"
-            or not SKIPPED_NAMES.isdisjoint(names)
-        )
+        page_header = region not in self.articles and (tag == "header" or _named(names, HEADER_NAMES))
+        by_name = self._number not in self._spared and _named(names, SKIPPED_NAMES)
+        skipped = max(self._skipped(), int(by_name))
+        if tag in SKIPPED or page_header or "hidden" in given or given.get("aria-hidden") == "true" or _named(names, READERS_NAMES):
+            skipped = 2
+        if tag == "main" and skipped == 1:
+            skipped = 0
         if tag in ARTICLES and not skipped and not self._count.get("article"):
             region = len(self.articles) + 1
             self.articles.add(region)
-        self._open.append((tag, skipped, region))
+        self._open.append((tag, skipped, region, self._number * by_name, self.chars))
         self._count[tag] = self._count.get(tag, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -126,7 +150,15 @@ class _Lines(HTMLParser):
         if tag in BLOCKS or tag in SKIPPED or tag == "span":
             self._close(tag)
 
+    def finish(self) -> None:
+        self.close()
+        self.end_line()
+        while self._open:
+            self._close(self._open[-1][0])
+
     def handle_data(self, data: str) -> None:
+        if self._skipped() < 2:
+            self.chars += len(data.strip())
         if not self._skipped():
             self._text.append(data)
             if self._link:
@@ -153,8 +185,12 @@ def main_text(html: str | None) -> str:
         return ""
     page = _Lines()
     page.feed(html)
-    page.close()
-    page.end_line()
+    page.finish()
+    spared = frozenset(number for number, chars in page.named.items() if 2 * chars > page.chars)
+    if spared and not page.articles:
+        page = _Lines(spared)
+        page.feed(html)
+        page.finish()
     lines = [x for x in page.lines if x[0] in page.articles] if page.articles else page.lines
     if not lines:
         return ""

@@ -137,3 +137,13 @@ def test_secrets_are_proposed_whole():
         assert [(text[c["start"] : c["end"]], c["label"]) for c in secret_scan.candidates(text)] == [(secret, 1)]
     for text in ("Our secret: everything counts", "token = sha256(payload)", "see main.3f4a5b6c7d8e9f0a1b2c.js", "www.averylonghostname1.example.com"):
         assert all(c["label"] == 0 for c in secret_scan.candidates(text))
+
+
+def test_page_text_skips_whole_names_and_never_the_article():
+    text = "A long sentence of the article goes on and on."
+    kept = (
+        '<article class="post category-social">{}</article>', '<div class="content has-sidebar"><article>{}</article></div>',
+        '<div class="sidebar"><main>{}</main></div>', '<div class="social"><article>{}</article></div><p>More</p>', '<div class="widget">{}</div>',
+    )
+    for page in kept:
+        assert html_text.main_text(page.format(f'<p>{text}</p><div class="ad-banner">Buy</div><div id="comment-12">Nice</div>')) == text
