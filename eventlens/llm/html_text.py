@@ -5,9 +5,10 @@ scripts and other parts that never hold an article are left out by element and
 by the names in class, id and role. An element that holds most of the page's
 text, or its main element, is kept whatever its name. Each remaining line has a
 ratio of text to tags; the ratios are smoothed with a Gaussian and split at a
-threshold between two clusters. The region of the page that holds most text above
-the threshold is the article. All its lines are kept, short ones too, but for
-those whose own ratio is below the threshold and that mostly consist of links.
+threshold between two clusters. Of the outermost article and main elements, the
+one that holds most text above the threshold is the article, with all its lines.
+A page without such an element keeps all lines but those whose own ratio is below
+the threshold and that mostly consist of links.
 
 A page without text, and a null page, gives an empty text.
 """
@@ -130,7 +131,7 @@ class _Lines(HTMLParser):
             skipped = 2
         if tag == "main" and skipped == 1:
             skipped = 0
-        if tag in ARTICLES and not skipped and not self._count.get("article"):
+        if tag in ARTICLES and not skipped and region not in self.articles:
             region = len(self.articles) + 1
             self.articles.add(region)
         self._open.append((tag, skipped, region, self._number * by_name, self.chars))
@@ -202,7 +203,9 @@ def main_text(html: str | None) -> str:
     for (region, text, _, _), high in zip(lines, dense):
         weight[region] = weight.get(region, 0) + high * len(text)
     best = max(weight, key=lambda region: (weight[region], -region))
-    return " ".join(text for (region, text, _, linked), ratio in zip(lines, ratios) if region == best and (ratio >= cut or linked <= MOST_LINKS * len(text)))
+    if page.articles:
+        return " ".join(text for region, text, _, _ in lines if region == best)
+    return " ".join(text for (_, text, _, linked), ratio in zip(lines, ratios) if ratio >= cut or linked <= MOST_LINKS * len(text))
 
 
 def page_text(html: Column) -> Column:

@@ -147,3 +147,9 @@ def test_page_text_skips_whole_names_and_never_the_article():
     )
     for page in kept:
         assert html_text.main_text(page.format(f'<p>{text}</p><div class="ad-banner">Buy</div><div id="comment-12">Nice</div>')) == text
+
+
+def test_page_text_keeps_all_lines_of_a_marked_article():
+    text = "A long sentence of the article goes on and on. " * 5
+    page = f"<main><h1>Title</h1><article><h2><a href=x>Linked heading</a></h2><p>{text}</p><ul><li><a href=y>Reference</a></ul></article></main>"
+    assert html_text.main_text(page) == f"Title Linked heading {text}Reference"
