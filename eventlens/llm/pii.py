@@ -32,10 +32,21 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: The start of a bank account number, and what may follow it.
+_IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-])")
 _NOT_DIGIT = re.compile("[^0-9]+")
+#: Characters of a bank account number in each country.
+IBAN_LENGTHS = {
+    country: int(length)
+    for length, countries in (x.split(":") for x in (
+        "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA "
+        "23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST 26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM "
+        "28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV 29:BR,EG,PS,QA,UA 30:JO,KW,MU 31:MT,SC 32:LC 33:RU"
+    ).split())
+    for country in countries.split(",")
+}
 
 #: Words that speak for a kind of personal data when they stand near it.
 CONTEXT = {
@@ -99,8 +110,27 @@ def _base(text: str) -> Iterator[tuple[str, int, int]]:
                 yield "phone", *m.span()
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank account numbers as long as their country's; of an unknown country, the longest with a right checksum."""
+    end = 0
+    for m in _IBAN.finditer(text):
+        start, run = m.start(), m.group(1)
+        if start < end:
+            continue
+        wanted = IBAN_LENGTHS.get(run[:2])
+        for stop in range(len(run), 14, -1):
+            account = run[:stop]
+            n = stop - account.count(" ")
+            if n < 15 or wanted and n < wanted:
+                break
+            if account[-1] != " " and (not wanted or n == wanted) and not re.match("[A-Za-z0-9]", text[start + stop : start + stop + 1]) and mod97(account):
+                end = start + stop
+                yield start, end
+                break
+
+
 def _added(text: str) -> Iterator[tuple[str, int, int]]:
-    yield from (("iban", *m.span()) for m in _IBAN.finditer(text) if mod97(m.group()))
+    yield from (("iban", *s) for s in _accounts(text))
     yield from (("ssn", *m.span()) for m in _SSN.finditer(text))
     yield from (("local_phone", *m.span()) for m in _LOCAL_PHONE.finditer(text))
 

@@ -153,3 +153,10 @@ def test_page_text_keeps_all_lines_of_a_marked_article():
     text = "A long sentence of the article goes on and on. " * 5
     page = f"<main><h1>Title</h1><article><h2><a href=x>Linked heading</a></h2><p>{text}</p><ul><li><a href=y>Reference</a></ul></article></main>"
     assert html_text.main_text(page) == f"Title Linked heading {text}Reference"
+
+
+def test_account_numbers_end_where_their_country_says():
+    # Published example numbers.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for text, accounts in ((f"{german} BIC COBADEFF", [german]), (f"{german} EUR 50", [german]), (f"{british} {german}", [british, german]), (f"{german}1", [])):
+        assert [text[s.start : s.end] for s in pii.find_personal_data(text)] == accounts
