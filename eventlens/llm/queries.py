@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe, html_text, language_id, language_model, ngram_join, phrase_index, pii, quality_classifier, quality_rules, secret_scan
+from eventlens.llm import bpe, html_text, language_id, language_model, ngram_join, phrase_index, pii, quality_classifier, quality_rules, secret_scan, shared_lines
 from eventlens.sources.tables import read_table
 
 
@@ -97,3 +97,9 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where texts hold credentials, one row for each."""
     return secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+
+
+def texts_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of every document stay only in a newer one, with a digest of the text that is left."""
+    found = shared_lines.without_shared_lines(read_table(spark, data_dir, "documents"))
+    return found.select("row.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
