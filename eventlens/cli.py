@@ -3,7 +3,8 @@
     eventlens archive-job  --data DIR --out DIR        profiles of the typed archive, CSV exports
     eventlens lines-job    --data DIR --out DIR        profiles of raw export lines, invalid lines quarantined
     eventlens files-job    --path PATH --out DIR       the same from a plain export file or a folder of them; --strict fails on bad lines
-    eventlens stream-job   --landing DIR --work DIR    the profile job over delivered files as a stream
+    eventlens stream-job   --landing DIR --work DIR    the profile job over delivered files as a stream; --path PATH takes plain
+                                                       export files instead, --lag DAYS holds the watermark back
     eventlens report NAME  --data DIR --out DIR        any archive report, written as Parquet
 
 The Spark session comes from the environment (spark-submit, or a local
@@ -32,8 +33,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True)
     p.add_argument("--strict", action="store_true")
     p = sub.add_parser("stream-job")
-    p.add_argument("--landing", required=True)
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing")
+    source.add_argument("--path")
     p.add_argument("--work", required=True)
+    p.add_argument("--lag", type=int, default=0)
     p = sub.add_parser("report")
     p.add_argument("name")
     p.add_argument("--data", required=True)
@@ -48,7 +52,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "files-job":
         jobs.export_path_profile_job(spark, args.path, args.out, args.strict)
     elif args.command == "stream-job":
-        stream_jobs.stream_profile_job(spark, args.landing, args.work)
+        if args.path:
+            stream_jobs.stream_path_profile_job(spark, args.path, args.work, args.lag)
+        else:
+            stream_jobs.stream_profile_job(spark, args.landing, args.work, args.lag)
     else:
         report = getattr(reports, args.name.replace("-", "_"), None)
         if report is None or not callable(report):

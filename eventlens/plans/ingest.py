@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.plans.jobs import quarantine_lines
+from eventlens.publish import begin, publish
 from eventlens.schema import EVENT_COLUMNS, EVENT_LAYOUT, N_FIELDS, schema_report
 from eventlens.sources.parse import parse_lines
 from eventlens.sources.tables import read_event_lines, read_export_files, read_news_events
@@ -60,12 +61,18 @@ def read_event_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_event_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse raw lines into the typed archive; quarantine invalid lines; read the archive back."""
+    """Parse raw lines into the typed archive; quarantine invalid lines; read the archive back.
+
+    In ``out_dir``, the dates that this run writes and its quarantine replace
+    those of an earlier run. Lines are parsed once for each, with only the
+    columns that it needs.
+    """
     run_dir = out_dir or new_run_dir(spark, "load_event_archive")
-    parsed = parse_lines(read_event_lines(spark, data_dir)).persist()
-    quarantine_lines(parsed).write.mode("append").parquet(f"{run_dir}/quarantine")
+    parsed = parse_lines(read_event_lines(spark, data_dir))
+    quarantine = begin(spark, f"{run_dir}/quarantine")
+    quarantine_lines(parsed).write.parquet(quarantine)
     write_event_archive(archive_rows(parsed, read_export_files(spark, data_dir)), f"{run_dir}/archive")
-    parsed.unpersist()
+    publish(spark, quarantine, f"{run_dir}/quarantine")
     return read_event_archive(spark, f"{run_dir}/archive")
 
 

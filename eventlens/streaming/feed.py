@@ -5,6 +5,10 @@ file's modification time is its arrival time. Spark's file stream source takes
 new files oldest first, so micro-batches follow arrival order, and a file is
 never split across micro-batches.
 
+Plain files, which only have a path, arrive in order of their names. Each run
+takes those that are new as one micro-batch, since Spark would deal them out by
+their times.
+
 Watermark rule: the rows of a file see W, the latest ``dateAdded`` (epoch day)
 among measure-complete valid rows of all files that arrived before it (ties in
 arrival broken by file id); the first file sees none. A row is late for a
@@ -19,19 +23,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.sources.lines import file_id_of, number_lines
+from eventlens.sources.lines import file_id_of, file_name_of, number_lines
 
 SECONDS_PER_DAY = 86_400
 
 
-def read_feed(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Streaming lines of every delivered file with path, split start and arrival time."""
+def read_feed(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """Streaming lines of every delivered file with path, split start and arrival time; None takes all files at once."""
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFileAge", "36500d")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return (
-        spark.readStream.format("text")
-        .option("lineSep", "\n")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("maxFileAge", "36500d")
-        .load(landing_dir)
+        reader.load(landing_dir)
         .select(
             "value",
             F.col("_metadata.file_path").alias("path"),
@@ -41,14 +44,20 @@ def read_feed(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1)
     )
 
 
-def number_batch(batch: DataFrame) -> DataFrame:
-    """Lines of one micro-batch with ``file_id``, ``line_no``, raw ``line`` and ``arrival``."""
+def number_batch(batch: DataFrame, plain: bool = False) -> DataFrame:
+    """Lines of one micro-batch with ``file_id``, ``line_no``, raw ``line`` and ``arrival``.
+
+    ``plain`` files go by their name, and have no arrival time. Others must lie in a ``file_id=<id>`` folder.
+    """
+    path = F.col("path")
+    if plain:
+        file_id, arrival = file_name_of(path), F.lit(None).cast("timestamp")
+    else:
+        unknown = F.raise_error(F.concat(F.lit("delivered file outside a file_id=<id> folder: "), path))
+        file_id, arrival = F.coalesce(file_id_of(path), unknown), F.col("arrival")
     raw = batch.withColumn("rid", F.monotonically_increasing_id())
     return number_lines(raw).select(
-        file_id_of(F.col("path")).alias("file_id"),
-        "line_no",
-        F.make_valid_utf8(F.col("value")).alias("line"),
-        "arrival",
+        file_id.alias("file_id"), "line_no", F.make_valid_utf8(F.col("value")).alias("line"), arrival.alias("arrival")
     )
 
 

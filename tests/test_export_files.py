@@ -1,16 +1,18 @@
 """Profile jobs over plain export files, run again and again into one folder."""
 
-import glob
 import os
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from eventlens.functions.country_codes import code_pairs
 from eventlens.operators import graph
 from eventlens.plans import jobs
 from eventlens.plans.export import export_profiles, read_export
 from eventlens.schema import EVENT_COLUMNS, PROFILE_SCHEMA, require_event_schema
+from eventlens.streaming import jobs as stream_jobs
+from tests.oracle import assert_frames_close
 
 
 def _line(event_id, day, tone):
@@ -46,8 +48,55 @@ def test_profiles_of_plain_files(spark, scratch_dir):
     rows = jobs.export_path_profile_job(spark, exports, out, strict=False).collect()
     assert {(r["count"], r.avgAvgTone) for r in rows} == {(3, 3.0)}
     assert {r["count"] for r in read_export(spark, f"{out}/export").collect()} == {3}
-    (quarantine,) = glob.glob(f"{out}/quarantine/run=*")
-    assert [(r.file_id, r.line_no, r.line) for r in spark.read.parquet(quarantine).collect()] == [("second.csv", 2, bad)]
+    jobs.export_path_profile_job(spark, exports, out, strict=False)
+    assert [(r.file_id, r.line_no, r.line) for r in spark.read.parquet(f"{out}/quarantine").collect()] == [("second.csv", 2, bad)]
+
+
+def test_streaming_plain_files(spark, scratch_dir):
+    """A single file, then more of them, whose rows are late for a 10-day window unless the watermark lags."""
+    exports, work = os.path.join(scratch_dir, "exports"), os.path.join(scratch_dir, "work")
+    bad = _line(9, "20170502", "1.0").replace("CHR", "CH")  # a religion code that is too short
+    first = _write(exports, "a +1.csv", _line(1, "20170301", "1.0"), bad, _line(2, "20170402", "3.0"))
+    alone = stream_jobs.stream_path_profile_job(spark, first, os.path.join(scratch_dir, "alone"))
+    assert_frames_close(alone, jobs.export_path_profile_job(spark, first, strict=False))
+
+    _write(exports, "c.csv", _line(3, "20170302", "5.0"))
+    _write(exports, "b.csv", _line(4, "20170520", "5.0"))
+    for _ in range(2):  # the second run finds no new file
+        rows = stream_jobs.stream_path_profile_job(spark, exports, work)
+        assert sorted((r.window_days, r["count"]) for r in rows.collect()) == [(10, 1), (10, 1), (10, 1), (200, 4)]
+        assert read_export(spark, f"{work}/export").count() == 4
+    quarantine = spark.read.parquet(f"{work}/state/quarantine").collect()
+    assert [(r.file_id, r.line_no, r.line, r.reason) for r in quarantine] == [("a +1.csv", 2, bad, "short_religion_code")]
+    lagging = stream_jobs.stream_path_profile_job(spark, exports, os.path.join(scratch_dir, "lagging"), lag_days=90)
+    assert_frames_close(lagging, jobs.export_path_profile_job(spark, exports, strict=False))
+    with pytest.raises(StreamingQueryException, match="file_id=<id>"):
+        stream_jobs.stream_profile_job(spark, exports, os.path.join(scratch_dir, "delivered"))
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, scratch_dir):
+    def profiles(country, stop=False):
+        rows = spark.createDataFrame([(country, "CHR", d, 0) for d in (10, 200)], "country string, religionPrefix string, window_days int, windowIndex long")
+        if stop:
+            rows = rows.withColumn("country", F.when(F.col("window_days") == 10, F.raise_error(F.lit("stopped"))).otherwise(F.col("country")))
+        missing = {f.name: F.lit(1).cast(f.dataType) for f in PROFILE_SCHEMA if f.name not in rows.columns}
+        return rows.withColumns(missing)
+
+    def countries():
+        return {r.country for r in spark.read.option("header", True).csv(root).collect()}
+
+    root = os.path.join(scratch_dir, "export")
+    export_profiles(profiles("FR"), root)
+    with pytest.raises(PySparkException, match="stopped"):
+        export_profiles(profiles("DE", stop=True), root)
+    assert countries() == {"FR"}
+    export_profiles(profiles("DE"), root)
+    assert countries() == {"DE"}
+    # As if a process had been killed between the two renames.
+    os.rename(root, os.path.join(scratch_dir, "_export-replaced-9"))
+    with pytest.raises(PySparkException, match="stopped"):
+        export_profiles(profiles("IT", stop=True), root)
+    assert countries() == {"DE"}
 
 
 def test_jobs_reject_another_layout(spark, tiny_dir):

@@ -157,15 +157,11 @@ def test_archive_job_matches_sql_and_exports(spark, small_dir, scratch_dir):
 
 
 def test_export_keeps_header_only_buckets(spark, small_dir, scratch_dir):
-    from eventlens.plans.export import current_snapshot
-
     jobs.archive_profile_job(spark, small_dir, scratch_dir)
-    snap = current_snapshot(spark, os.path.join(scratch_dir, "export"))
-    path = snap.replace("file:", "")
-    for bucket in range(21):
-        files = [f for f in os.listdir(os.path.join(path, "windows", f"bucket={bucket}")) if f.endswith(".csv")]
-        assert files
-        with open(os.path.join(path, "windows", f"bucket={bucket}", files[0])) as fh:
+    for bucket in ("global", *range(21)):
+        folder = os.path.join(scratch_dir, "export", f"bucket={bucket}")
+        (name,) = [f for f in os.listdir(folder) if f.endswith(".csv")]
+        with open(os.path.join(folder, name)) as fh:
             assert fh.readline().startswith("country,religionPrefix,actorNumber,count,")
 
 
@@ -219,5 +215,8 @@ def test_check_event_schema_matches_sql(spark, small_dir):
 def test_parse_and_archive_match_sql(spark, small_dir, odd_dir, scratch_dir):
     for data_dir in (small_dir, odd_dir):
         assert assert_same_rows(ingest.parse_events(spark, data_dir), data_dir, ingest.PARSE_EVENTS_SQL) > 0
-    archive = ingest.load_event_archive(spark, small_dir, scratch_dir)
-    assert assert_same_rows(archive, small_dir, ingest.LOAD_EVENT_ARCHIVE_SQL) > 0
+    for _ in range(2):  # a second run into the same folder replaces the first one
+        archive = ingest.load_event_archive(spark, small_dir, scratch_dir)
+        assert assert_same_rows(archive, small_dir, ingest.LOAD_EVENT_ARCHIVE_SQL) > 0
+        set_aside = spark.read.parquet(os.path.join(scratch_dir, "quarantine")).count()
+        assert set_aside == ingest.validate_events(spark, small_dir).count()
