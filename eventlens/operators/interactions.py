@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.keys import epoch_day, religion_prefix, window_start_day, window_start_ms
+from eventlens.functions.keys import MS_PER_DAY, epoch_day, religion_prefix, window_start_day, window_start_ms
 from eventlens.operators.actors import measures_complete
+from eventlens.operators.coverage import finite
 
 CONFLICT_CLASSES = (3, 4)
 
@@ -109,3 +110,36 @@ def religion_country_interactions(events: DataFrame) -> DataFrame:
         F.avg("goldstein").alias("avgGoldstein"),
         F.avg("avgTone").alias("avgAvgTone"),
     )
+
+
+def pair_trend(matrix: DataFrame, window_days: int = 10) -> DataFrame:
+    """Rows of :func:`religion_pair_matrix` with the same pair's previous window and the change since; null without one."""
+    measures = ("avgGoldstein", "conflictShare")
+    earlier = matrix.select(
+        "prefix1", "prefix2", (F.col("windowStart") + window_days * MS_PER_DAY).alias("windowStart"),
+        *[F.col(m).alias(f"prev{m[0].upper()}{m[1:]}") for m in measures],
+    )
+    return matrix.join(earlier, ["prefix1", "prefix2", "windowStart"], "left").select(
+        "prefix1", "prefix2", "windowStart", "events", *measures, "prevAvgGoldstein", "prevConflictShare",
+        (F.col("avgGoldstein") - F.col("prevAvgGoldstein")).alias("deltaGoldstein"),
+        (F.col("conflictShare") - F.col("prevConflictShare")).alias("deltaConflictShare"),
+    )
+
+
+def reciprocity(matrix: DataFrame, window_days: int = 10) -> DataFrame:
+    """Per ordered pair of different prefixes, how one side's conduct goes with the other's in the next window.
+
+    ``correlation`` is null for fewer than three steps, or where one side's conduct does not vary.
+    """
+    usable = matrix.where(finite(F.col("avgGoldstein")))
+    answers = usable.select(
+        F.col("prefix2").alias("prefix1"), F.col("prefix1").alias("prefix2"),
+        (F.col("windowStart") - window_days * MS_PER_DAY).alias("windowStart"), F.col("avgGoldstein").alias("response"),
+    )
+    steps = usable.where("prefix1 != prefix2").withColumnRenamed("avgGoldstein", "action").join(answers, ["prefix1", "prefix2", "windowStart"])
+    varies = [F.max(c) - F.min(c) > 1e-9 for c in ("action", "response")]
+    correlation = F.least(F.greatest(F.corr("action", "response"), F.lit(-1.0)), F.lit(1.0))
+    return steps.groupBy("prefix1", "prefix2").agg(
+        F.count("*").alias("windowPairs"), F.avg("action").alias("avgAction"), F.avg("response").alias("avgResponse"),
+        F.when((F.count("*") >= 3) & varies[0] & varies[1], correlation).alias("correlation"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.country_codes import code_pairs, country_code_table
-from eventlens.operators import approx, clusters, distributions, graph, interactions, profile, quality, similarity, timeline
+from eventlens.operators import approx, clusters, coverage, distributions, graph, interactions, profile, quality, similarity, timeline
 from eventlens.plans.profiles import ACTOR_ROWS_CTE, WINDOW_PROFILE_SQL
 from eventlens.sources.tables import read_news_events, with_table_order
 from eventlens.workdir import new_run_dir
@@ -55,6 +55,29 @@ def most_hostile_religion_pairs(spark: SparkSession, data_dir: str) -> DataFrame
     return interactions.most_hostile_religion_pairs(_events(spark, data_dir))
 
 
+def religion_pair_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each religion pair's impact and conflict share change from one 10-day window to the next."""
+    return interactions.pair_trend(religion_pair_matrix(spark, data_dir))
+
+
+def religion_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one religion's conduct toward another returns from the other side in the next 10 days."""
+    return interactions.reciprocity(religion_pair_matrix(spark, data_dir))
+
+
+# --- coverage ---------------------------------------------------------------
+
+
+def religion_tone_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether coverage of a country's religious actors is harsher than that of the same kinds of events."""
+    return coverage.tone_bias(_events(spark, data_dir))
+
+
+def tone_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the tone of coverage changed lastingly for each country, religion prefix and role."""
+    return coverage.tone_change_points(_events(spark, data_dir))
+
+
 # --- distributions ----------------------------------------------------------
 
 
@@ -243,6 +266,17 @@ def country_interaction_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.pagerank(edges).select(F.col("node").alias("country"), "rank")
 
 
+def key_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of (country, religion prefix) keys in the graph of who acts on whom, weighted by event count."""
+    pairs = interactions.religion_country_interactions(_events(spark, data_dir))
+    edges = pairs.select(
+        F.struct(F.col("country1").alias("country"), F.col("prefix1").alias("religionPrefix")).alias("src"),
+        F.struct(F.col("country2").alias("country"), F.col("prefix2").alias("religionPrefix")).alias("dst"),
+        F.col("events").cast("double").alias("weight"),
+    )
+    return graph.pagerank(edges.where("src != dst")).select("node.country", "node.religionPrefix", "rank")
+
+
 def religion_graph_components(spark: SparkSession, data_dir: str, min_events: int = 3) -> DataFrame:
     """Connected communities of (country, prefix) keys linked by events between them."""
     pairs = interactions.religion_country_interactions(_events(spark, data_dir))
@@ -293,6 +327,44 @@ SELECT prefix1, prefix2, CAST((day - ((day % 10) + 10) % 10) * 86400000 AS BIGIN
 FROM pairs GROUP BY 1, 2, 3
 """
 
+# Each row of the matrix beside the same pair's row ten days earlier.
+RELIGION_PAIR_TREND_SQL = f"""
+WITH m AS ({RELIGION_PAIR_MATRIX_SQL})
+SELECT a.prefix1, a.prefix2, a.windowStart, a.events, a.avgGoldstein, a.conflictShare,
+       b.avgGoldstein AS prevAvgGoldstein, b.conflictShare AS prevConflictShare,
+       a.avgGoldstein - b.avgGoldstein AS deltaGoldstein, a.conflictShare - b.conflictShare AS deltaConflictShare
+FROM m a LEFT JOIN m b ON b.prefix1 = a.prefix1 AND b.prefix2 = a.prefix2 AND b.windowStart = a.windowStart - 864000000
+"""
+
+# Conduct of one prefix toward another, and the answer ten days later.
+RELIGION_RECIPROCITY_SQL = f"""
+WITH m AS (SELECT * FROM ({RELIGION_PAIR_MATRIX_SQL}) WHERE CAST(avgGoldstein AS VARCHAR) NOT IN ('nan', 'inf', '-inf')),
+steps AS (
+  SELECT a.prefix1, a.prefix2, a.avgGoldstein AS x, b.avgGoldstein AS y
+  FROM m a JOIN m b ON b.prefix1 = a.prefix2 AND b.prefix2 = a.prefix1 AND b.windowStart = a.windowStart + 864000000
+  WHERE a.prefix1 <> a.prefix2
+)
+SELECT prefix1, prefix2, CAST(count(*) AS BIGINT) AS windowPairs, avg(x) AS avgAction, avg(y) AS avgResponse,
+       CASE WHEN count(*) >= 3 AND max(x) - min(x) > 1e-9 AND max(y) - min(y) > 1e-9 THEN corr(x, y) END AS correlation
+FROM steps GROUP BY 1, 2
+"""
+
+# Mean tone per country and prefix, against the mean tone of each event's code.
+RELIGION_TONE_BIAS_SQL = """
+WITH usable AS (
+  SELECT * FROM news_events WHERE goldstein IS NOT NULL AND quadClass IS NOT NULL
+    AND coalesce(CAST(avgTone AS VARCHAR), 'nan') NOT IN ('nan', 'inf', '-inf')
+),
+priced AS (SELECT *, avg(avgTone) OVER (PARTITION BY eventCode) AS expected FROM usable),
+r AS (
+  SELECT actor1Geo_countryCode AS country, actor1Code_religion1Code AS code, avgTone, expected FROM priced
+  UNION ALL SELECT actor2Geo_countryCode, actor2Code_religion1Code, avgTone, expected FROM priced
+)
+SELECT country, substr(code, 1, 3) AS religionPrefix, CAST(count(*) AS BIGINT) AS actorRows, avg(avgTone) AS avgAvgTone,
+       avg(expected) AS expectedTone, avg(avgTone) - avg(expected) AS toneBias
+FROM r WHERE country IS NOT NULL AND length(code) >= 3 GROUP BY 1, 2
+"""
+
 # Twenty most hostile religion-prefix pairs with at least 30 events.
 MOST_HOSTILE_RELIGION_PAIRS_SQL = f"""{_PAIR_EVENTS},
 agg AS (
