@@ -19,6 +19,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, SparkSession
@@ -28,7 +29,7 @@ WORD_END = "</w>"
 #: Words of more symbols than this are merged with a heap instead of repeated scans.
 SCAN_SYMBOLS = 200
 #: Distinct words whose encoding one worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 #: Unicode's White_Space characters.
 _SPACE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
@@ -173,7 +174,7 @@ def token_ids(spark: SparkSession, text: Column, vocabulary: str | None = None)
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
         bpe = _model(shared)
-        return texts.map(lambda t: [int(i) for i in bpe.encode(t).split()])
+        return texts.map(lambda t: np.array(bpe.encode(t).split(), dtype=np.int32))
 
     return encode(text)
 

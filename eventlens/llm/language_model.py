@@ -12,6 +12,8 @@ training token is predicted from the counts without itself.
 Documents are dealt into packs of similar size. Each pack counts its distinct
 n-grams and asks for their totals, which are summed by ranges of n-gram hashes
 and sent back; a frequent n-gram is one entry per pack, so no range runs hot.
+A pack sends nothing to ranges of which it has no n-gram, so that there are
+never more messages than n-grams, however many packs and ranges there are.
 All packs of training documents count. Null and empty texts consist of their
 end only. N-grams are told apart by 64-bit hashes.
 """
@@ -37,6 +39,9 @@ PACK_CHARS = 20_000_000
 _END = np.uint64(0x9E3779B97F4A7C15)
 _RANGES = 48
 _STEPS_PER_OCTAVE, _BINS = 8, 1024
+#: Ratios, which are below 1, travel as the nearest of 256 steps per octave below it; 0 stands for none.
+_FINE = 256
+_RATIOS = np.where(np.arange(1 << 16) > 0, 2.0 ** ((np.arange(1 << 16) - 65_535) / _FINE), 0.0)
 _UNSEEN = _BINS - 1
 _ROUNDS = 200
 
@@ -65,6 +70,17 @@ def _bigrams(tokens: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """``values`` as all their lowest bytes, then all their second ones and so on: small values then compress to little."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+
+
+def _values(planes: pa.BinaryScalar, kind: type) -> np.ndarray:
+    """What :func:`_planes` was given."""
+    bytes_ = np.frombuffer(planes.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(bytes_.T).view(kind).ravel()
+
+
 def _split(keys: np.ndarray, parts: int) -> np.ndarray:
     """Bounds of ``parts`` even ranges of hashes within sorted ``keys``."""
     width = 2**64 // parts + 1
@@ -82,7 +98,7 @@ def _requests(parts: int):
             bounds = _split(keys, parts)
             for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
                 if a < b:
-                    rows.append((key[0].as_py(), order * parts + i, keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()))
+                    rows.append((key[0].as_py(), order * parts + i, _planes(np.diff(keys[a:b], prepend=np.uint64(0))), _planes(counts[a:b].astype(np.uint32))))
         return pa.table(dict(zip(("pack", "part", "keys", "counts"), map(list, zip(*rows)))), schema=_REQUEST)
 
     return ask
@@ -97,12 +113,12 @@ def _answer(parts: int):
 
     def add_up(key: tuple, asked: pa.Table) -> pa.Table:
         part, packs = key[0].as_py(), asked["pack"].to_pylist()
-        keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in asked["keys"]]
+        keys = [np.cumsum(_values(k, np.uint64), dtype=np.uint64) for k in asked["keys"]]
         training = [i for i, pack in enumerate(packs) if pack >= 0]
         known, totals = np.zeros(1, np.uint64), np.zeros(1, np.int64)
         if training:
             every = np.concatenate([keys[i] for i in training])
-            counts = np.concatenate([np.frombuffer(asked["counts"][i].as_buffer(), np.uint32) for i in training])
+            counts = np.concatenate([_values(asked["counts"][i], np.uint32) for i in training])
             order = np.argsort(every)
             every = every[order]
             starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
@@ -110,7 +126,7 @@ def _answer(parts: int):
         replies = []
         for wanted in keys:
             at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-            replies.append(np.where(known[at] == wanted, totals[at], 0).tobytes())
+            replies.append(_planes(np.where(known[at] == wanted, totals[at], 0)))
         # The number of distinct words travels with one of the replies.
         new = [len(known) if training and part < parts and i == training[0] else 0 for i in range(len(packs))]
         return pa.table({"pack": packs, "part": [part] * len(packs), "totals": replies, "new_words": new}, schema=_REPLY)
@@ -138,7 +154,7 @@ def _evidence(key: tuple, pack: pa.Table, replies: pa.Table) -> pa.Table:
         return _PARTS.empty_table()
     tokens, lengths = _tokens(pack["text"])
     order = np.argsort(replies["part"].to_numpy())
-    totals = np.concatenate([np.frombuffer(replies["totals"][int(i)].as_buffer(), np.int64) for i in order])
+    totals = np.concatenate([_values(replies["totals"][int(i)], np.int64) for i in order])
     words, at = np.unique(tokens, return_inverse=True)
     word = totals[: len(words)][at]
     pairs, at = np.unique(_bigrams(tokens), return_inverse=True)
@@ -148,7 +164,8 @@ def _evidence(key: tuple, pack: pa.Table, replies: pa.Table) -> pa.Table:
     ends = np.cumsum(lengths)
     starts = ends - lengths
     ranges = _range(context)
-    ratio = np.where(pair > 0, pair / np.maximum(context, 1) / (word + SMOOTHING), 0).astype(np.float32)
+    octaves = np.log2(np.maximum(pair, 1) / np.maximum(context, 1) / (word + SMOOTHING))
+    ratio = np.where(pair > 0, np.clip(np.rint(65_535 + _FINE * octaves), 1, 65_535), 0).astype(np.uint16)
 
     held, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
     if key[0].as_py() >= 0:
@@ -191,8 +208,9 @@ def scores(documents: DataFrame, training: Column) -> DataFrame:
     packs = 1 + chars // PACK_CHARS
     number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(packs))
     dealt = documents.select("doc_id", "text", F.when(training, number).otherwise(-1 - number).alias("pack"))
-    asked = dealt.groupBy("pack").applyInArrow(_requests(packs), "pack long, part long, keys binary, counts binary")
-    told = asked.groupBy("part").applyInArrow(_answer(packs), "pack long, part long, totals binary, new_words long")
+    ranges = 1 + packs // 2
+    asked = dealt.groupBy("pack").applyInArrow(_requests(ranges), "pack long, part long, keys binary, counts binary")
+    told = asked.groupBy("part").applyInArrow(_answer(ranges), "pack long, part long, totals binary, new_words long")
     columns = "doc_id long, n_tokens long, n_known long, log_counts double, contexts binary, ratios binary, new_words long, held array<long>, times array<long>"
     parts = stored(dealt.groupBy("pack").cogroup(told.groupBy("pack")).applyInArrow(_evidence, columns), "language-model")
 
@@ -210,7 +228,7 @@ def scores(documents: DataFrame, training: Column) -> DataFrame:
         def each() -> Iterator[float]:
             for c, r in zip(contexts, ratios):
                 weight = weights[np.frombuffer(c, np.uint8)]
-                yield float(np.log10(1 - weight + weight * scale * np.frombuffer(r, np.float32)).sum())
+                yield float(np.log10(1 - weight + weight * scale * _RATIOS[np.frombuffer(r, np.uint16)]).sum())
 
         return pd.Series(list(each()), dtype=float)
 
