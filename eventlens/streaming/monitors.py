@@ -7,6 +7,8 @@ batches are idempotent and a restart resumes from the checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,8 +95,8 @@ class QualityFeed:
         return self.tables.read(spark, "quality", QUALITY_SCHEMA).drop("batch")
 
 
-class FirstSeenFeed:
-    """Pass each event id once: its first line in feed order; later copies are dropped.
+def first_lines(tables: BatchTables, parsed: DataFrame, batch_id: int, columns: Sequence[str] = ()) -> DataFrame:
+    """The first line in feed order of each event id that no earlier batch had, with ``columns``; cached for the batch.
 
     The ids already passed are the state. Each batch keeps its first line per id
     (arrival, then file id, then line number; a map-side ``min_by`` aggregate,
@@ -103,26 +105,26 @@ class FirstSeenFeed:
     range is read back, so when ids rise over time Parquet statistics skip
     most of the seen set.
     """
+    candidates, kept = parsed.where(valid_data() & F.col("globalEventID").isNotNull()), ("file_id", "line_no", "dateAdded", *columns)
+    first = candidates.groupBy("globalEventID").agg(F.min_by(F.struct(*kept), F.struct("arrival", "file_id", "line_no")).alias("row"))
+    first = first.select("globalEventID", "row.*").cache()
+    low, high = first.agg(F.min("globalEventID"), F.max("globalEventID")).first()
+    seen = tables.read_before(parsed.sparkSession, "seen", SEEN_SCHEMA, batch_id).where(F.col("globalEventID").between(low, high))
+    new = first.join(seen.select("globalEventID"), "globalEventID", "left_anti").cache()
+    tables.write(new.select(SEEN_SCHEMA.names).sortWithinPartitions("globalEventID"), "seen", batch_id)
+    first.unpersist()
+    return new
+
+
+class FirstSeenFeed:
+    """Pass each event id once: its first line in feed order; later copies are dropped."""
 
     def __init__(self, state_root: str):
         self.tables = BatchTables(state_root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         parsed = parse_batch(batch)
-        candidates = parsed.where(valid_data() & F.col("globalEventID").isNotNull())
-        first = candidates.groupBy("globalEventID").agg(
-            F.min_by(F.struct("file_id", "line_no", "dateAdded"), F.struct("arrival", "file_id", "line_no")).alias("row")
-        ).select("globalEventID", "row.file_id", "row.line_no", "row.dateAdded").cache()
-        low, high = first.agg(F.min("globalEventID"), F.max("globalEventID")).first()
-        seen = (
-            self.tables.read_before(spark, "seen", SEEN_SCHEMA, batch_id)
-            .where(F.col("globalEventID").between(low, high))
-            .select("globalEventID")
-        )
-        new = first.join(seen, "globalEventID", "left_anti")
-        self.tables.write(new.sortWithinPartitions("globalEventID"), "seen", batch_id)
-        first.unpersist()
+        first_lines(self.tables, parsed, batch_id).unpersist()
         parsed.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
