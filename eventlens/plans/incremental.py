@@ -8,10 +8,11 @@ Both tables are append-only logs of per-batch writes, resolved when read:
   atomically, and a failed batch is simply written again under the same id.
   For each file name, only the latest-arriving logged file counts, so a
   redelivered file replaces its earlier copy in the same commit that adds it.
-* the profile table: after each ingest batch, only the (key, window) pairs
-  touched by the new files or by the copies they replace are recomputed from
-  the archive and written as upserts; pairs left with no rows get a tombstone.
-  The table is the latest entry per (key, window) that is not a tombstone.
+* the profile table: each batch also writes the 10-day partial sums of its
+  files. Only the (key, window) pairs touched by the new files or by the copies
+  they replace are added up anew from the sums of all current files, and
+  written as upserts; pairs left with no rows get a tombstone. The table is the
+  latest entry per (key, window) that is not a tombstone.
 
 Nothing is rewritten in place and nothing is deleted; compaction into a new
 base is a separate, optional step for the table's owner.
@@ -20,16 +21,18 @@ base is a separate, optional step for the table's owner.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.functions.keys import window_start_day, window_start_ms
 from eventlens.operators.actors import known_actor_rows
-from eventlens.operators.profile import KEY, finish_profile, profile_partials
+from eventlens.operators.profile import KEY, finish_profile, profile_partials, rollup_partials
 from eventlens.plans.jobs import quarantine_lines
-from eventlens.schema import EVENT_COLUMNS, PROFILE_COLUMNS
+from eventlens.schema import EVENT_COLUMNS, PROFILE_COLUMNS, PROFILE_SCHEMA, row_schema
 from eventlens.sources.parse import parse_lines
 
 SIZES = (10, 200)
@@ -81,20 +84,22 @@ def new_files(spark: SparkSession, root: str, files: DataFrame) -> tuple[DataFra
 
 
 def write_batch_rows(root: str, lines: DataFrame, new: DataFrame, batch: int) -> None:
-    """Parse the new files' lines; write valid rows and quarantined lines under the batch id."""
-    parsed = parse_lines(lines.join(new.select("file_id"), "file_id", "left_semi")).persist()
+    """Parse the new files' lines; write valid rows, their partial sums and quarantined lines under the batch id."""
+    parsed = parse_lines(lines.join(new.select("file_id"), "file_id", "left_semi"))
     valid = parsed.where((F.col("kind") == "data") & F.col("reason").isNull())
     rows = valid.join(new.select("file_id", "file_name"), "file_id").select(
         "file_name", "line_no", "file_id", *EVENT_COLUMNS
     )
     rows.write.mode("overwrite").parquet(f"{root}/rows/batch={batch}")
     quarantine_lines(parsed).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch}")
-    parsed.unpersist()
+    written = lines.sparkSession.read.parquet(f"{root}/rows/batch={batch}")
+    sums = profile_partials(known_actor_rows(written, on_invalid="drop", extra=("file_id",)), key=["file_id", *KEY])
+    sums.write.mode("overwrite").parquet(f"{root}/sums/batch={batch}")
 
 
 def commit(root: str, new: DataFrame, batch: int) -> None:
     """Append the batch's files to the ingest log: from now on the batch is visible."""
-    new.withColumn("batch", F.lit(batch).cast("bigint")).write.mode("overwrite").parquet(f"{root}/log/batch={batch}")
+    new.coalesce(1).drop("batch").write.mode("overwrite").parquet(f"{root}/log/batch={batch}")
 
 
 def ingest_files(spark: SparkSession, root: str, lines: DataFrame, files: DataFrame) -> int | None:
@@ -114,62 +119,39 @@ def ingest_files(spark: SparkSession, root: str, lines: DataFrame, files: DataFr
 # --- profile table ------------------------------------------------------------
 
 UPSERT_KEY = ["window_days", *KEY, "windowStart"]
-
-
-def _actor_rows(archive: DataFrame) -> DataFrame:
-    return known_actor_rows(archive, on_invalid="drop", extra=("file_id",))
-
-
-def _touched_pairs(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """(window_days, key, windowStart) pairs of actor rows."""
-    out = None
-    for d in sizes:
-        part = profile_partials(rows, d).select(
-            F.lit(d).alias("window_days"), *KEY, (F.col("windowDay").cast("bigint") * F.lit(86_400_000)).alias("windowStart")
-        )
-        out = part if out is None else out.unionByName(part)
-    return out.distinct()
-
-
-def profile_pairs(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    out = None
-    for d in sizes:
-        part = finish_profile(profile_partials(rows, d), d).select(*KEY, F.lit(d).alias("window_days"), *PROFILE_COLUMNS[3:])
-        out = part if out is None else out.unionByName(part)
-    return out
+_BATCH = T.StructField("batch", T.LongType())
+SUMS_SCHEMA = row_schema(
+    "file_id long, country string, religionPrefix string, actorNumber int, windowDay int, n long, sumGoldstein double, sumTone double, "
+    "q1 long, q2 long, q3 long, q4 long"
+)
+UPDATES_SCHEMA = T.StructType(PROFILE_SCHEMA.fields).add("window_days", T.IntegerType()).add("deleted", T.BooleanType()).add(_BATCH)
 
 
 def write_profile_upserts(
     spark: SparkSession, root: str, new: DataFrame, batch: int, sizes: Sequence[int] = SIZES
 ) -> None:
-    """Recompute the (key, window) pairs touched by ``new`` files or the copies they replace."""
+    """Add up the (key, window) pairs touched by ``new`` files or the copies they replace."""
     log = ingest_log(spark, root)
     pending = log.unionByName(new.withColumn("batch", F.lit(batch).cast("bigint")))
     replaced = log.join(new.select("file_name"), "file_name", "left_semi").select("file_id")
-    touched_files = replaced.unionByName(new.select("file_id"))
-    rows = spark.read.parquet(f"{root}/rows")
-    touched = _touched_pairs(_actor_rows(rows.join(touched_files, "file_id", "left_semi")), sizes).checkpoint()
-
-    span = touched.agg(F.min("windowStart"), F.max("windowStart")).first()
-    if span[0] is None:
-        return
-    first_day = span[0] // 86_400_000
-    last_day = span[1] // 86_400_000 + max(sizes)
-    archive = current_archive(spark, root, pending).where(
-        F.col("dateAdded").between(F.date_from_unix_date(F.lit(first_day)), F.date_from_unix_date(F.lit(last_day)))
-    )
-    current = _actor_rows(archive)
-    recomputed = profile_pairs(current, sizes).join(touched, UPSERT_KEY, "left_semi")
-    tombstones = touched.join(recomputed.select(*UPSERT_KEY), UPSERT_KEY, "left_anti")
-    upserts = recomputed.withColumn("deleted", F.lit(False)).unionByName(
-        tombstones.withColumn("deleted", F.lit(True)), allowMissingColumns=True
-    )
-    upserts.write.mode("overwrite").parquet(f"{root}/profile_updates/batch={batch}")
+    sums = spark.read.schema(SUMS_SCHEMA).parquet(f"{root}/sums")
+    touched = sums.join(replaced.unionByName(new.select("file_id")), "file_id", "left_semi").select(*KEY, "windowDay").distinct()
+    current = sums.join(current_files(pending).select("file_id"), "file_id", "left_semi")
+    updates = []
+    for days in sizes:
+        window = window_start_day(F.col("windowDay"), days).alias("window")
+        pairs = touched.select(*KEY, window).distinct()
+        inside = current.select("*", window).join(pairs, [*KEY, "window"], "left_semi").drop("window")
+        profiles = finish_profile(rollup_partials(inside, days), days).withColumn("deleted", F.lit(False))
+        all_pairs = pairs.select(*KEY, window_start_ms(F.col("window")).alias("windowStart"))
+        found = all_pairs.join(profiles, [*KEY, "windowStart"], "left").withColumn("deleted", F.col("deleted").isNull())
+        updates.append(found.withColumn("window_days", F.lit(days)))
+    reduce(DataFrame.unionByName, updates).write.mode("overwrite").parquet(f"{root}/profile_updates/batch={batch}")
 
 
 def profile_table(spark: SparkSession, root: str) -> DataFrame:
     """The current profile table: latest upsert per (key, window), tombstones removed."""
-    updates = spark.read.parquet(f"{root}/profile_updates")
+    updates = _read_or_empty(spark, f"{root}/profile_updates", UPDATES_SCHEMA)
     committed = ingest_log(spark, root).select("batch").distinct()
     latest = Window.partitionBy(*UPSERT_KEY).orderBy(F.col("batch").desc())
     return (

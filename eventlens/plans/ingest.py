@@ -258,6 +258,6 @@ latest AS (
   SELECT file_id FROM export_files
   QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY arrived_at DESC, file_id DESC) = 1
 )
-SELECT a.file_name, a.line_no, a.file_id, {", ".join(f"a.{name}" for name, _ in EVENT_LAYOUT)}
+SELECT a.file_name, a.line_no, a.file_id, globalEventID, dateAdded, quadClass, goldstein, avgTone
 FROM a WHERE a.file_id IN (SELECT file_id FROM latest)
 """

@@ -122,6 +122,16 @@ PROFILE_SCHEMA = T.StructType(
     ]
 )
 
+_KINDS = {
+    "long": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(), "string": T.StringType(), "date": T.DateType(), "boolean": T.BooleanType(),
+}
+
+
+def row_schema(columns: str) -> T.StructType:
+    """The schema that ``columns``, such as ``"id long, day date"``, describe; needs no session."""
+    return T.StructType([T.StructField(name, _KINDS[kind]) for name, kind in (c.split() for c in columns.split(", "))])
+
+
 # Header token that marks a column-name line in an export file.
 HEADER_FIRST_TOKEN = "globalEventID"
 

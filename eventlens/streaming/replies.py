@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens.functions.keys import religion_prefix
+from eventlens.schema import row_schema
 from eventlens.streaming.batch_tables import BatchTables
 from eventlens.streaming.feed import complete
 from eventlens.streaming.monitors import first_lines
@@ -23,8 +23,8 @@ REPLY_DAYS = 10
 
 _EVENT = "globalEventID long, country1 string, prefix1 string, country2 string, prefix2 string, dateAdded date, quadClass int, goldstein double"
 _REPLY = "replyID long, replyDate date, replyQuadClass int, replyGoldstein double"
-EVENTS = T.StructType.fromDDL(f"{_EVENT}, answered boolean")
-PAIRS = T.StructType.fromDDL(f"{_EVENT}, {_REPLY}")
+EVENTS = row_schema(f"{_EVENT}, answered boolean")
+PAIRS = row_schema(f"{_EVENT}, {_REPLY}")
 
 
 def events_between(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.profile import KEY
+from eventlens.operators.profile import KEY, both_sizes, profile_partials
 from eventlens.plans import incremental
 from eventlens.schema import EVENT_COLUMNS
 from eventlens.sources.parse import parse_lines
@@ -36,7 +36,7 @@ def test_incremental_tables_equal_one_pass_over_latest_copies(spark, data_root,
     assert archive.groupBy("file_name", "line_no").count().where("count > 1").count() == 0
 
     table = incremental.profile_table(spark, scratch_dir)
-    want_profiles = incremental.profile_pairs(profile_rows(want), (10, 200)).select(*table.columns)
+    want_profiles = both_sizes(profile_partials(profile_rows(want))).select(*table.columns)
     assert assert_frames_close(table, want_profiles) > 0
 
 
@@ -56,3 +56,12 @@ def test_replacing_a_file_deletes_its_emptied_windows(spark, scratch_dir):
     assert (10, 1486080000000) in first and (10, 1486080000000) not in second
     assert (10, 1487808000000) in second
     assert set(KEY) <= set(incremental.profile_table(spark, scratch_dir).columns)
+
+
+def test_files_without_actor_rows_give_an_empty_table(spark, scratch_dir):
+    lines = spark.createDataFrame([(1, 1, "1\t20170203")], "file_id bigint, line_no int, line string")
+    files = lines.select("file_id", F.lit("a.CSV").alias("file_name"), F.timestamp_seconds(F.lit(1)).alias("arrived_at"))
+    assert incremental.profile_table(spark, scratch_dir).count() == 0
+    assert incremental.apply_arrivals(spark, scratch_dir, lines, files) == 0
+    assert incremental.profile_table(spark, scratch_dir).count() == 0
+    assert incremental.current_archive(spark, scratch_dir).count() == 1

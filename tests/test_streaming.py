@@ -8,6 +8,7 @@ from eventlens.plans import feed_reports, ingest
 from eventlens.schema import EVENT_COLUMNS, N_FIELDS
 from eventlens.sources.tables import read_event_lines, read_export_files
 from eventlens.streaming import jobs
+from eventlens.streaming.replies import EVENTS, ReplyFeed
 from eventlens.streaming.windowed import parse_batch, profile_feed, profiles_of, run_feed
 from tests.oracle import assert_frames_close, assert_rows_close
 
@@ -240,3 +241,36 @@ def test_feed_sql_states_the_late_rule(spark, data_root):
         feed_reports.stream_profile_sql((10, 200), with_window_days=True),
     )
     assert_same_rows(feed_reports.replay_pair_matrix(spark, data_dir), data_dir, feed_reports.STREAM_RELIGION_PAIR_MATRIX_SQL)
+
+
+def test_replies_by_hand(spark, scratch_dir):
+    """Made-up events between FR and DE, one file per micro-batch; the fourth moves the watermark past the first two."""
+
+    def acts(i, date, one, other):
+        values = dict(globalEventID=str(i), goldstein="1.0", avgTone="1.0", quadClass="1", dateAdded=date)
+        values |= {f"actor{r}{f}": v for r, c in ((1, one), (2, other)) for f, v in (("Geo_countryCode", c), ("Code_religion1Code", "CHR"))}
+        return line(values)
+
+    landing, base = os.path.join(scratch_dir, "landing"), dt.datetime(2017, 3, 1, tzinfo=dt.timezone.utc)
+    files = [
+        [acts(1, "20170301", "FR", "DE"), acts(2, "20170301", "DE", "FR"), acts(9, "20170301", "FR", "FR")],
+        [acts(3, "20170311", "DE", "FR"), acts(1, "20170310", "DE", "FR")],
+        [acts(4, "20170312", "FR", "DE"), acts(5, "20170302", "FR", "DE")],
+        [acts(6, "20170501", "US", "DE")],
+        [acts(7, "20170303", "DE", "FR"), acts(8, "20170421", "DE", "US")],
+    ]
+    for k, lines in enumerate(files):
+        write_file(landing, k, lines, base + dt.timedelta(hours=k))
+    handler = ReplyFeed(os.path.join(scratch_dir, "state"))
+    run_feed(spark, handler, landing, os.path.join(scratch_dir, "ck"), 1)
+    found = sorted((r.globalEventID, r.replyID or 0) for r in handler.result(spark).collect())
+    # 7 is late; 8 is just in time to be answered by 6.
+    assert found == [(1, 3), (2, 5), (3, 4), (4, 0), (5, 3), (6, 0), (8, 6)]
+    assert {r.globalEventID for r in handler.tables.read_at(spark, "open", EVENTS, 4).collect()} == {6, 8}
+
+
+def test_replies_match_their_sql(spark, feed_sf01, scratch_dir):
+    from tests.oracle import assert_same_rows
+
+    data_dir, landing = feed_sf01
+    assert assert_same_rows(jobs.stream_replies(spark, landing, scratch_dir), data_dir, feed_reports.STREAM_REPLIES_SQL) > 0
