@@ -12,6 +12,7 @@ Null and empty texts hold nothing.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -140,15 +141,27 @@ def _score(text: str, kind: str, start: int, end: int) -> float:
     return round(BASE_SCORE[kind] + 0.3 * bool(CONTEXT[kind].intersection(re.findall("[a-z]+", near))), 2)
 
 
+def _joined(spans: list[Span]) -> list[tuple[int, int]]:
+    """The stretches that ``spans`` cover, in order and apart from each other."""
+    stretches: list[tuple[int, int]] = []
+    for start, end in sorted((s.start, s.end) for s in spans):
+        if stretches and start <= stretches[-1][1]:
+            start, end = stretches[-1][0], max(end, stretches.pop()[1])
+        stretches.append((start, end))
+    return stretches
+
+
 def find_personal_data(text: str | None) -> list[Span]:
     """All spans by start, then kind. Added kinds never overlap the well-formed ones."""
     if not text:
         return []
     spans = [Span(*s, _score(text, *s)) for s in _base(text)]
-    taken = sorted((s.start, s.end) for s in spans)
+    taken = _joined(spans)
+    starts = [start for start, _ in taken]
     for found in _added(text):
         span = Span(*found, _score(text, *found))
-        if span.score >= LEAST_SCORE and not any(a < span.end and span.start < b for a, b in taken):
+        before = bisect_left(starts, span.end) - 1
+        if span.score >= LEAST_SCORE and (before < 0 or taken[before][1] <= span.start):
             spans.append(span)
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 

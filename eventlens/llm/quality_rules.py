@@ -10,7 +10,8 @@ Mahalanobis distance are rejected, as are texts that fail a fixed base rule
 Small groups are judged with the rest of their language, and small languages
 with each other. Null languages and sources are groups of their own. Null and
 empty texts have no words and fail the base rule. All of it is made of column
-expressions and aggregates, so no group ever gathers in one task.
+expressions and aggregates. What is known of each group is sent to all tasks,
+up to a checked size, so that a large group stays spread over them.
 """
 
 from __future__ import annotations
@@ -37,7 +38,10 @@ TOLERANCE = {"word_length": 0.06, "symbols": 0.4, "repeated_lines": 0.9, "repeat
 FARTHEST = 25.0
 #: Median of the chi-squared distribution with as many degrees of freedom as there are statistics.
 _MEDIAN = 4.3515
-_MOST_STEPS = 10
+#: The logarithm of a group's volume falls by less than this once its estimate has settled.
+_SETTLED = 1e-3
+#: Groups, and bytes of their names, up to which tables of groups are sent to all tasks. A group takes some 300 bytes there.
+_MOST_GROUPS, _MOST_BYTES = 100_000, 32 << 20
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
 
@@ -134,37 +138,54 @@ def _groups(rows: DataFrame) -> DataFrame:
     return sources.join(small, sources["lang"].eqNullSafe(small["of"]), "left").select("lang", "source", F.xxhash64(F.to_json(whole)).alias("group"))
 
 
+def _to_all(table: DataFrame, few: bool) -> DataFrame:
+    return F.broadcast(table) if few else table
+
+
+def _short(sources: DataFrame) -> bool:
+    """Whether a stored table with a row for each (lang, source) may be sent to all tasks."""
+    rows, size = sources.agg(F.count("*"), F.sum(sum(F.coalesce(F.octet_length(c), F.lit(0)) for c in ("lang", "source")))).first()
+    return rows <= _MOST_GROUPS and (size or 0) <= _MOST_BYTES
+
+
 def estimate(counted: DataFrame) -> DataFrame:
-    """Centre and scatter for each (lang, source) in ``counted`` (lang, source, counts)."""
+    """Centre and scatter for each (lang, source) in ``counted`` (lang, source, counts).
+
+    Each group takes concentration steps until its own estimate has settled,
+    whatever other groups there are.
+    """
     rows = counted.where(~base_failed(F.col("counts"))).select("lang", "source", *[v.alias(f"x{i}") for i, v in enumerate(_vector(F.col("counts")))])
     groups = stored(_groups(rows), "quality-rules")
+    few = _short(groups)
     same = rows["lang"].eqNullSafe(groups["lang"]) & rows["source"].eqNullSafe(groups["source"])
     x = [F.col(f"x{i}") for i in range(_SIZE)]
-    rows = stored(rows.join(groups, same).select("group", *x), "quality-rules")
+    rows = stored(rows.join(_to_all(groups, few), same).select("group", *x), "quality-rules")
 
     medians = rows.groupBy("group").agg(F.array(*[F.percentile_approx(v, 0.5, 1000) for v in x]).alias("centre"))
     scale = F.array(*[F.lit(1 / TOLERANCE[s] if i == j else 0.0) for i, s in enumerate(_STATISTICS) for j in range(i + 1)])
-    fitted, volume = medians.withColumn("factor", scale), None
-    for _ in range(_MOST_STEPS):
-        placed = rows.join(fitted, "group").select("group", *x, _distance(x).alias("d"))
-        core = placed.join(placed.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("cut")), "group").where("d <= cut")
+    moving, fitted = medians.select("group", "centre", scale.alias("factor"), F.lit(float("inf")).alias("volume")), None
+    while fitted is None or not moving.isEmpty():
+        placed = rows.join(_to_all(moving, few), "group").select("group", *x, _distance(x).alias("d"))
+        cuts = placed.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("cut"))
+        core = placed.join(_to_all(cuts, few), "group").where("d <= cut")
         scatter = [
             (F.covar_pop(x[i], x[j]) + (TOLERANCE[s] ** 2 if i == j else 0.0)).alias(f"s_{i}_{j}") for i, s in enumerate(_STATISTICS) for j in range(i + 1)
         ]
-        fitted = stored(_with_factor(core.groupBy("group").agg(F.array(*map(F.avg, x)).alias("centre"), *scatter)), "quality-rules")
-        now = fitted.agg(F.sum("volume")).first()[0]
-        if now is None or volume is not None and volume - now < 1e-3 * abs(volume):
-            break
-        volume = now
+        new = _with_factor(core.groupBy("group").agg(F.array(*map(F.avg, x)).alias("centre"), *scatter))
+        before = moving.select("group", F.col("volume").alias("before"))
+        new = stored(new.join(_to_all(before, few), "group").withColumn("settled", F.col("before") - F.col("volume") < _SETTLED).drop("before"), "quality-rules")
+        settled, moving = new.where("settled").drop("settled"), new.where("NOT settled").drop("settled")
+        fitted = settled if fitted is None else fitted.union(settled)
     # The core spreads less than its group does: distances are scaled to the median they should have.
-    spread = rows.join(fitted, "group").groupBy("group").agg(F.greatest(F.percentile_approx(_distance(x), 0.5, 1000) / _MEDIAN, F.lit(1.0)).alias("spread"))
-    return groups.join(fitted, "group").join(spread, "group").select("lang", "source", "centre", "factor", "spread")
+    fitted = stored(fitted, "quality-rules")
+    spread = rows.join(_to_all(fitted, few), "group").groupBy("group").agg(F.greatest(F.percentile_approx(_distance(x), 0.5, 1000) / _MEDIAN, F.lit(1.0)).alias("spread"))
+    return stored(groups.join(fitted, "group").join(spread, "group").select("lang", "source", "centre", "factor", "spread"), "quality-rules")
 
 
 def judge(counted: DataFrame, estimates: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``distance`` and ``kept`` to ``counted`` (lang, source, counts and more)."""
     of = estimates.withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
-    joined = counted.join(of, counted["lang"].eqNullSafe(of["of_lang"]) & counted["source"].eqNullSafe(of["of_source"]), "left")
+    joined = counted.join(_to_all(of, _short(estimates)), counted["lang"].eqNullSafe(of["of_lang"]) & counted["source"].eqNullSafe(of["of_source"]), "left")
     failed, distance = base_failed(F.col("counts")), _distance(_vector(F.col("counts"))) / F.col("spread")
     judged = joined.select(*counted.columns, failed.alias("base_failed"), distance.alias("distance"))
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= FARTHEST, F.lit(True)))

@@ -120,6 +120,22 @@ def test_quality_rules(spark):
     assert quality_rules.kept_documents(documents.limit(0)).count() == 0
 
 
+def test_verdicts_do_not_depend_on_other_sources(spark):
+    """A large, scattered source beside another one leaves the distances of the other as they are."""
+    draw = random.Random(3)
+
+    def texts(n, longest):
+        return [" ".join("".join(draw.choice("aeinrstAEI#") for _ in range(draw.randint(1, longest))) for _ in range(draw.randint(12, 90))) for _ in range(n)]
+
+    rows = [(i, t, "en", "one") for i, t in enumerate(texts(250, 8))]
+    more = [(1_000 + i, t, "en", "two") for i, t in enumerate(texts(300, 5) + texts(300, 25))]
+    alone, beside = (
+        {r.doc_id: (r.distance, r.kept) for r in quality_rules.verdicts(spark.createDataFrame(some, "doc_id long, text string, lang string, source string")).collect()}
+        for some in (rows, rows + more)
+    )
+    assert len(beside) == 850 and {i: (round(beside[i][0], 9), beside[i][1]) for i in alone} == {i: (round(d, 9), k) for i, (d, k) in alone.items()}
+
+
 def test_spanning_links_connect_what_the_matrix_connects():
     draw = np.random.default_rng(3)
     for rows, columns, share in [(1, 1, 1), (0, 3, 0), (4, 0, 0), (30, 40, 0.02), (30, 40, 0.05), (20, 20, 0.9)]:

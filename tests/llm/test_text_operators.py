@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -160,3 +161,12 @@ def test_account_numbers_end_where_their_country_says():
     german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
     for text, accounts in ((f"{german} BIC COBADEFF", [german]), (f"{german} EUR 50", [german]), (f"{british} {german}", [british, german]), (f"{german}1", [])):
         assert [text[s.start : s.end] for s in pii.find_personal_data(text)] == accounts
+
+
+def test_personal_data_in_a_long_text():
+    """Tens of thousands of spans of both sorts take seconds, not minutes; all are made up."""
+    text = "write to ann@example.org or phone: 555 123 4567 now, " * 30_000
+    start = time.monotonic()
+    found = pii.find_personal_data(text)
+    assert len(found) == 60_000 and time.monotonic() - start < 60
+    assert pii._joined([pii.Span("ip", 5, 9, 1.0), pii.Span("card", 0, 6, 1.0), pii.Span("ip", 11, 12, 1.0)]) == [(0, 9), (11, 12)]
