@@ -1,11 +1,11 @@
 """Groups of near-duplicate texts: an exact Jaccard join on word n-grams.
 
 Documents are rows and n-grams columns of a sparse incidence matrix; products
-of two rows count the n-grams that both have. Equal rows collapse first. Linked
-rows share so many columns that they have one in common even among the first
-few of each, in any fixed order of columns, and meet there. How many first ones
-that takes follows from the set size. Rare columns come first, so that passages
-which many texts share bring few of them together. Overlap counts are
+of two rows count the n-grams that both have. Equal rows collapse first. The
+columns are dealt into blocks, more of them than linked rows of about that size
+can differ in columns, so linked rows are equal in one block at least, and meet
+there. A block holds several n-grams of a row: texts that merely share passages
+are seldom equal in one, however large the corpus is. Overlap counts are
 accumulated by a product of the incidence rows that met, and pairs below the
 bound that their sizes imply are discarded, most of them by a product of
 profiles: rows folded to a few dozen columns, which never count too little.
@@ -33,8 +33,8 @@ from eventlens.llm.text_columns import SPACE, ascii_lower, split_words
 from eventlens.operators.graph import connected_components
 from eventlens.workdir import stored
 
-#: Counters of n-gram occurrences, shared by n-grams of equal low bits. They only decide the order of columns.
-COUNTERS = 1 << 19
+#: N-grams whose blocks are summed at once.
+BATCH_NGRAMS = 1 << 20
 
 #: Documents up to this number are picked from the corpus by a broadcast, more by a shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -68,27 +68,50 @@ def set_key(grams: np.ndarray) -> int:
     return int(_mixed(grams.view(np.uint64), 5).sum(dtype=np.uint64).view(np.int64))
 
 
-def first_grams(grams: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest n-grams of a set, as many as it takes for linked sets to have one of them in common."""
-    least_shared = -(-percent * len(grams) // 100)
-    return grams[np.lexsort((grams, counts[grams & (COUNTERS - 1)]))[: len(grams) - least_shared + 1]]
+def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Least set size of each class, and for sets up to that class: the most n-grams in which linked ones differ, and blocks.
 
+    Linked sets are in the same class or in neighbouring ones. There are more
+    blocks than differences, with some to spare for those that stay empty.
+    """
+    least = [1]
+    while least[-1] < 1 << 40:
+        least.append(100 * least[-1] // percent + 1)
+    differ = np.array([2 * (following - 1) * (100 - percent) // (100 + percent) for following in least[1:]])
+    sizes = np.array(least[:-1])
+    return sizes, differ, differ + 1 + np.ceil(2 * (differ + 1) * np.exp(-sizes / (differ + 1))).astype(np.int64)
 
-def _occurrences(grams: DataFrame) -> np.ndarray:
-    """How often the n-grams of each counter occur in ``grams`` (grams)."""
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for g in batch["grams"]:
-                np.add.at(total, g & (COUNTERS - 1), 1)
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"counter": used, "n": total[used]})
+def meeting_keys(rows: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, key) so that any two different ``rows``, sets of n-grams, that link have a key in common.
 
-    found = grams.select("grams").mapInPandas(add_up, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[found["counter"]] = found["n"]
-    return counts
+    A key stands for the n-grams of one block. Each row takes part in its own
+    size class and in the next, as the smaller side. Where so many blocks of a
+    row are empty that the equal ones may all be, its first n-grams in a fixed
+    order are keys too, as many as it takes for linked rows to share one.
+    """
+    least, differ, n_blocks = size_classes(percent)
+    sizes = np.array([len(r) for r in rows], np.int64)
+    own = np.searchsorted(least, sizes, "right") - 1
+    grams = np.concatenate([np.zeros(0, np.int64), *rows]).view(np.uint64)
+    of, value, place = np.repeat(np.arange(len(rows)), sizes), _mixed(grams, 5), _mixed(grams, 6)
+    found: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for level in (own, own + 1):
+        blocks = n_blocks[level]
+        start = np.cumsum(blocks) - blocks
+        at = start[of] + (place % blocks[of].astype(np.uint64)).astype(np.int64)
+        sums = np.zeros(blocks.sum(), np.uint64)
+        np.add.at(sums, at, value)
+        row = np.repeat(np.arange(len(rows)), blocks)
+        held = np.bincount(at, minlength=len(sums)) > 0
+        label = _mixed((np.arange(len(sums)) - start[row]).astype(np.uint64), 7) + _mixed(level.astype(np.uint64), 8)[row]
+        used = held & (differ[level] > 0)[row]
+        found.append((row[used], _mixed(sums + label, 9)[used]))
+        equal = blocks - differ[level]
+        for i in np.flatnonzero((differ[level] > 0) & (np.bincount(row[~held], minlength=len(rows)) >= equal)):
+            first = np.sort(place[of == i])[: sizes[i] + percent * -sizes[i] // 100 + 1]
+            found.append((np.full(len(first), i), _mixed(first + np.uint64(level[i]), 10)))
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]).view(np.int64)
 
 
 def profile(grams: np.ndarray) -> bytes:
@@ -148,10 +171,10 @@ def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
 
 
 def _stars(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of the smallest set that has an n-gram with all sets that have it, itself included, if there are others."""
-    members = members.repartition("gram")  # one shuffle serves the aggregate and the join
-    columns = members.groupBy("gram").agg(F.min("set").alias("a"), F.max("set").alias("most")).where("a < most")
-    return members.join(columns, "gram").select("a", F.col("set").alias("b")).distinct()
+    """Pairs (a, b) of the smallest set that has a key with all sets that have it, itself included, if there are others."""
+    members = members.repartition("key")  # one shuffle serves the aggregate and the join
+    shared = members.groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("most")).where("a < most")
+    return members.join(shared, "key").select("a", F.col("set").alias("b")).distinct()
 
 
 def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
@@ -254,9 +277,12 @@ def near_duplicates(documents: DataFrame, n: int, percent: int) -> DataFrame:
     def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             distinct = {set_key(g): g for g in batch["grams"] if len(g)}
-            firsts = [first_grams(g, counts, percent) for g in distinct.values()]
-            sets_ = np.repeat(np.fromiter(distinct, np.int64, len(distinct)), [len(f) for f in firsts])
-            yield pd.DataFrame({"set": sets_, "gram": np.concatenate([np.zeros(0, np.int64), *firsts])})
+            names, rows = np.fromiter(distinct, np.int64, len(distinct)), list(distinct.values())
+            part = np.cumsum([len(r) for r in rows]) // BATCH_NGRAMS
+            for p in np.unique(part):
+                first, end = np.searchsorted(part, [p, p + 1])
+                owner, key = meeting_keys(rows[first:end], percent)
+                yield pd.DataFrame({"set": names[first:end][owner], "key": key})
 
     def rows_of(found: DataFrame) -> DataFrame:
         """The incidence rows (set, grams) of the sets ``found`` (set), from one text of each."""
@@ -268,9 +294,8 @@ def near_duplicates(documents: DataFrame, n: int, percent: int) -> DataFrame:
     sets = stored(grams.select("doc_id", F.size("grams").alias("n_grams"), folded("grams").alias("f")).select("doc_id", "n_grams", "f.*"), "ngram-join")
     owners = stored(sets.where("n_grams > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("profile").alias("profile")), "ngram-join")
 
-    # Each pass makes the n-grams anew: stored, they would take more room than the texts.
-    counts = _occurrences(grams)
-    met = stored(_stars(grams.select("grams").mapInPandas(members, "set long, gram long")), "ngram-join")
+    # The n-grams are made anew here: stored, they would take more room than the texts.
+    met = stored(_stars(grams.select("grams").mapInPandas(members, "set long, key long")), "ngram-join")
     nodes = met.select(F.col("b").alias("node")).distinct()
 
     nearest = met.where("a != b").groupBy("b").agg(F.min("a").alias("a"))

@@ -166,3 +166,24 @@ def test_profiles_never_rule_out_a_link():
                 shared = len(np.intersect1d(one, other))
                 if 100 * shared >= percent * (len(one) + len(other) - shared):
                     assert ngram_join.possible_links([ngram_join.profile(one)], [ngram_join.profile(other)], percent).all()
+
+
+def test_linked_sets_always_meet():
+    draw = np.random.default_rng(6)
+    linked = 0
+    for percent in (50, 80, 90):
+        for size in (1, 2, 5, 9, 10, 11, 19, 21, 60, 400):
+            for _ in range(40):
+                one = draw.integers(-(2**62), 2**62, size)
+                dropped = draw.integers(0, 1 + size * (100 - percent) // 100)
+                other = np.concatenate([one[dropped:], draw.integers(-(2**62), 2**62, draw.integers(0, 1 + size // 4))])
+                if 100 * (size - dropped) < percent * (dropped + len(other)) or len(other) == size - dropped == size:
+                    continue
+                row, key = ngram_join.meeting_keys([one, other], percent)
+                assert set(key[row == 0]) & set(key[row == 1])
+                linked += 1
+    assert linked > 300
+
+
+def test_meeting_keys_of_no_sets():
+    assert [len(part) for part in ngram_join.meeting_keys([], 90)] == [0, 0]
