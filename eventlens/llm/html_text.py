@@ -5,8 +5,9 @@ scripts and other parts that never hold an article are left out by element and
 by the names in class, id and role. An element that holds most of the page's
 text, or its main element, is kept whatever its name. Each remaining line has a
 ratio of text to tags; the ratios are smoothed with a Gaussian and split at a
-threshold between two clusters. Of the outermost article and main elements, the
-one that holds most text above the threshold is the article, with all its lines.
+threshold between two clusters. Of the outermost article and main elements, those
+whose text is mostly above the threshold are parts of the article, with all their
+lines; the one that holds most such text always is.
 A page without such an element keeps all lines but those whose own ratio is below
 the threshold and that mostly consist of links.
 
@@ -48,6 +49,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CLOSED_BY_NEXT = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th", "th": "td th"}
 
 SMOOTHING_LINES = 1.0
+#: Clusters of lines whose mean ratios differ by less than this factor count as one.
+LEAST_CONTRAST = 2.0
 #: A line below the threshold with a larger part of its text in links is left out.
 MOST_LINKS = 0.5
 _NAME_WORD = re.compile("(?<![0-9a-z])[a-z]+")
@@ -122,10 +125,10 @@ class _Lines(HTMLParser):
         if tag in VOID or tag not in BLOCKS and tag not in SKIPPED and tag != "span":
             return
         given = dict(attrs)
-        names = [_NAME_WORD.findall(n) for k in ("class", "id", "role") for n in (given.get(k) or "").lower().split()] if tag in NAMED else []
+        names = [_NAME_WORD.findall(n) for k in ("class", "id", "role") for n in (given.get(k) or "").lower().split()] if tag in NAMED or tag == "article" else []
         region = self._region()
-        page_header = region not in self.articles and (tag == "header" or _named(names, HEADER_NAMES))
-        by_name = self._number not in self._spared and _named(names, SKIPPED_NAMES)
+        page_header = region not in self.articles and (tag == "header" or tag in NAMED and _named(names, HEADER_NAMES))
+        by_name = tag in NAMED and self._number not in self._spared and _named(names, SKIPPED_NAMES)
         skipped = max(self._skipped(), int(by_name))
         if tag in SKIPPED or page_header or "hidden" in given or given.get("aria-hidden") == "true" or _named(names, READERS_NAMES):
             skipped = 2
@@ -180,6 +183,20 @@ def threshold(ratios: np.ndarray) -> float:
     return cut
 
 
+def content_regions(lines: list[tuple[int, str, int, int]], smooth: np.ndarray, articles: set[int]) -> set[int]:
+    """The ``articles`` whose text is mostly in dense lines, and the one with most text in such lines."""
+    dense = smooth >= threshold(smooth)
+    if not dense.all() and smooth[dense].mean() < LEAST_CONTRAST * smooth[~dense].mean():
+        dense[:] = True
+    chars, held = dict.fromkeys(articles, 0), dict.fromkeys(articles, 0)
+    for (region, text, _, _), high in zip(lines, dense):
+        if region in articles:
+            chars[region] += len(text)
+            held[region] += int(high) * len(text)
+    best = max(articles, key=lambda region: (held[region], chars[region], -region))
+    return {region for region in articles if region == best or 2 * held[region] > chars[region]}
+
+
 def main_text(html: str | None) -> str:
     """The text of a page's article, its blocks joined by one space."""
     if not html:
@@ -192,19 +209,15 @@ def main_text(html: str | None) -> str:
         page = _Lines(spared)
         page.feed(html)
         page.finish()
-    lines = [x for x in page.lines if x[0] in page.articles] if page.articles else page.lines
+    lines = page.lines
     if not lines:
         return ""
     ratios = np.array([len(text) / (1 + tags) for _, text, tags, _ in lines])
     smooth = np.convolve(np.pad(ratios, 3, mode="edge"), _KERNEL, mode="valid")
-    cut = threshold(smooth)
-    dense = smooth >= cut
-    weight: dict[int, int] = {}
-    for (region, text, _, _), high in zip(lines, dense):
-        weight[region] = weight.get(region, 0) + high * len(text)
-    best = max(weight, key=lambda region: (weight[region], -region))
     if page.articles:
-        return " ".join(text for region, text, _, _ in lines if region == best)
+        parts = content_regions(lines, smooth, page.articles)
+        return " ".join(text for region, text, _, _ in lines if region in parts)
+    cut = threshold(smooth)
     return " ".join(text for (_, text, _, linked), ratio in zip(lines, ratios) if ratio >= cut or linked <= MOST_LINKS * len(text))
 
 

@@ -170,3 +170,13 @@ def test_personal_data_in_a_long_text():
     found = pii.find_personal_data(text)
     assert len(found) == 60_000 and time.monotonic() - start < 60
     assert pii._joined([pii.Span("ip", 5, 9, 1.0), pii.Span("card", 0, 6, 1.0), pii.Span("ip", 11, 12, 1.0)]) == [(0, 9), (11, 12)]
+
+
+def test_dense_lines_choose_the_parts_of_an_article(monkeypatch):
+    text = "This sentence is one of several in a paragraph that readers want to keep. " * 4
+    teaser = '<article><h3><a href="x">Other story</a></h3><p><b>By</b> <a href="y">someone</a></p></article>'
+    reader = f'<article class="comment"><p>{text}Nice.</p></article>'
+    page = f"<body><article><h1>Title</h1><p>{text}</p></article>{teaser * 3}<article><p>{text}End.</p></article>{reader}</body>"
+    assert html_text.main_text(page) == f"Title {text}{text}End."
+    monkeypatch.setattr(html_text, "threshold", lambda ratios: 0.0)
+    assert "Other story" in html_text.main_text(page)
