@@ -183,8 +183,18 @@ def threshold(ratios: np.ndarray) -> float:
     return cut
 
 
-def content_regions(lines: list[tuple[int, str, int, int]], smooth: np.ndarray, articles: set[int]) -> set[int]:
-    """The ``articles`` whose text is mostly in dense lines, and the one with most text in such lines."""
+def smoothed(ratios: np.ndarray) -> np.ndarray:
+    """``ratios`` of neighbouring lines under a Gaussian."""
+    return np.convolve(np.pad(ratios, 3, mode="edge"), _KERNEL, mode="valid")
+
+
+def content_regions(lines: list[tuple[int, str, int, int]], ratios: np.ndarray, articles: set[int]) -> set[int]:
+    """The ``articles`` whose text is mostly in dense lines, and the one with most text in such lines.
+
+    Ratios are smoothed inside each region, so that a short one does not gain from its neighbours.
+    """
+    borders = np.flatnonzero(np.diff([line[0] for line in lines])) + 1
+    smooth = np.concatenate([smoothed(part) for part in np.split(ratios, borders)])
     dense = smooth >= threshold(smooth)
     if not dense.all() and smooth[dense].mean() < LEAST_CONTRAST * smooth[~dense].mean():
         dense[:] = True
@@ -213,11 +223,10 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     ratios = np.array([len(text) / (1 + tags) for _, text, tags, _ in lines])
-    smooth = np.convolve(np.pad(ratios, 3, mode="edge"), _KERNEL, mode="valid")
     if page.articles:
-        parts = content_regions(lines, smooth, page.articles)
+        parts = content_regions(lines, ratios, page.articles)
         return " ".join(text for region, text, _, _ in lines if region in parts)
-    cut = threshold(smooth)
+    cut = threshold(smoothed(ratios))
     return " ".join(text for (_, text, _, linked), ratio in zip(lines, ratios) if ratio >= cut or linked <= MOST_LINKS * len(text))
 
 
