@@ -138,7 +138,9 @@ def reciprocity(matrix: DataFrame, window_days: int = 10) -> DataFrame:
     )
     steps = usable.where("prefix1 != prefix2").withColumnRenamed("avgGoldstein", "action").join(answers, ["prefix1", "prefix2", "windowStart"])
     varies = [F.max(c) - F.min(c) > 1e-9 for c in ("action", "response")]
-    correlation = F.least(F.greatest(F.corr("action", "response"), F.lit(-1.0)), F.lit(1.0))
+    # Unlike F.corr, this divides only where both sides vary, so that an even conduct gives null and not an error.
+    pearson = F.covar_pop("action", "response") / (F.stddev_pop("action") * F.stddev_pop("response"))
+    correlation = F.least(F.greatest(pearson, F.lit(-1.0)), F.lit(1.0))
     return steps.groupBy("prefix1", "prefix2").agg(
         F.count("*").alias("windowPairs"), F.avg("action").alias("avgAction"), F.avg("response").alias("avgResponse"),
         F.when((F.count("*") >= 3) & varies[0] & varies[1], correlation).alias("correlation"),

@@ -34,6 +34,14 @@ def test_reciprocity_by_hand(spark):
     assert_rows_close(found, [("A", "B", 3, 7 / 3, 14 / 3, 1.0), ("B", "A", 1, 2.0, 4.0, None)])
 
 
+def test_reciprocity_of_even_conduct_is_null(spark):
+    """A always acts with 1, while B's answers vary."""
+    rows = [("A", "B", 10 * i, 1.0) for i in range(5)] + [("B", "A", 10 * i, float(i)) for i in range(5)]
+    matrix = spark.createDataFrame([(a, b, day * DAY, g) for a, b, day, g in rows], "prefix1 string, prefix2 string, windowStart long, avgGoldstein double")
+    found = interactions.reciprocity(matrix).collect()
+    assert_rows_close(found, [("A", "B", 4, 1.0, 2.5, None), ("B", "A", 4, 1.5, 1.0, None)])
+
+
 def test_tone_bias_ignores_a_common_shift(spark, tiny_dir):
     events = read_news_events(spark, tiny_dir)
     shifted = tone_bias(events.withColumn("avgTone", F.col("avgTone") + 7))
