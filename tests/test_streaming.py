@@ -95,6 +95,16 @@ def test_batch_size_does_not_change_the_result(spark, scratch_dir):
     assert counts(profiles_of(handler.final_partials(spark), (10, 200))) == {(10, 0): 3, (10, 1): 2, (200, 0): 6}
 
 
+def test_small_files_share_a_micro_batch(spark, scratch_dir):
+    """Twenty small files, one of which repeats an id."""
+    landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
+    base = dt.datetime(2017, 3, 1, tzinfo=dt.timezone.utc)
+    for k in range(20):
+        write_file(landing, k, [event(min(k, 18), "20170203")], base + dt.timedelta(hours=k))
+    assert sorted(r.file_id for r in jobs.stream_dedup_events(spark, landing, work).collect()) == list(range(19))
+    assert [name for name in os.listdir(os.path.join(work, "state", "seen")) if name.startswith("batch=")] == ["batch=0"]
+
+
 def land_tables(spark, data_dir, landing, file_ids=None):
     """Write each delivered file of the line table under ``landing`` with its arrival time."""
     lines = read_event_lines(spark, data_dir)
