@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,7 @@ from eventlens.streaming.windowed import parse_batch
 DAYS_SCHEMA = T.StructType(
     [T.StructField("dateAdded", T.DateType()), T.StructField("rows", T.LongType()), T.StructField("complete", T.LongType())]
 )
+UPDATES_SCHEMA = T.StructType([T.StructField("file_id", T.LongType()), *DAYS_SCHEMA.fields])
 QUALITY_COUNTS = ["lines", "blank", "header", "shortRows", "invalid", "incompleteMeasures", "crlf"]
 QUALITY_SCHEMA = T.StructType(
     [T.StructField("file_id", T.LongType())] + [T.StructField(c, T.LongType()) for c in QUALITY_COUNTS]
@@ -36,7 +37,11 @@ SEEN_SCHEMA = T.StructType(
 
 
 class DailyVolumeFeed:
-    """Running count of data lines and measure-complete lines per ``dateAdded``; nothing is late."""
+    """Running count of data lines and measure-complete lines per ``dateAdded``; nothing is late.
+
+    The table ``updates`` says after every file how the days of its lines then stand, whatever the number of files
+    in a micro-batch; ``days`` holds all days after each micro-batch.
+    """
 
     def __init__(self, state_root: str):
         self.tables = BatchTables(state_root)
@@ -44,20 +49,25 @@ class DailyVolumeFeed:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = parse_batch(batch)
-        fresh = parsed.where(valid_data() & F.col("dateAdded").isNotNull()).groupBy("dateAdded").agg(
+        fresh = parsed.where(valid_data() & F.col("dateAdded").isNotNull()).groupBy("arrival", "file_id", "dateAdded").agg(
             F.count(F.lit(1)).alias("rows"), F.count_if(complete()).alias("complete")
         )
-        previous = (
-            self.tables.read_at(spark, "days", DAYS_SCHEMA, batch_id - 1)
-            if batch_id > 0
-            else spark.createDataFrame([], DAYS_SCHEMA)
+        previous = self.tables.read_at(spark, "days", DAYS_SCHEMA, batch_id - 1)
+        # Without an arrival time, the days so far come before every file.
+        so_far = Window.partitionBy("dateAdded").orderBy("arrival", "file_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = previous.unionByName(fresh, allowMissingColumns=True).select(
+            "file_id", "dateAdded", *[F.sum(c).over(so_far).alias(c) for c in ("rows", "complete")]
         )
-        merged = previous.unionByName(fresh).groupBy("dateAdded").agg(
-            F.sum("rows").alias("rows"), F.sum("complete").alias("complete")
-        )
-        self.tables.write(merged, "days", batch_id)
+        self.tables.write(running.where("file_id IS NOT NULL"), "updates", batch_id)
+        updated = self.tables.read_at(spark, "updates", UPDATES_SCHEMA, batch_id).drop("file_id")
+        days = previous.unionByName(updated).groupBy("dateAdded").agg(F.max("rows").alias("rows"), F.max("complete").alias("complete"))
+        self.tables.write(days, "days", batch_id)
         parsed.unpersist()
 
+    def updates(self, spark: SparkSession) -> DataFrame:
+        """For every file, the days of its lines as they stood after it."""
+        return self.tables.read(spark, "updates", UPDATES_SCHEMA).drop("batch")
+
     def result(self, spark: SparkSession) -> DataFrame:
         last = self.tables.last_batch(spark, "days", DAYS_SCHEMA)
         if last is None:

@@ -8,6 +8,7 @@ from eventlens.plans import feed_reports, ingest
 from eventlens.schema import EVENT_COLUMNS, N_FIELDS
 from eventlens.sources.tables import read_event_lines, read_export_files
 from eventlens.streaming import jobs
+from eventlens.streaming.monitors import DailyVolumeFeed
 from eventlens.streaming.replies import EVENTS, ReplyFeed
 from eventlens.streaming.windowed import parse_batch, profile_feed, profiles_of, run_feed
 from tests.oracle import assert_frames_close, assert_rows_close
@@ -105,6 +106,19 @@ def test_small_files_share_a_micro_batch(spark, scratch_dir):
     assert [name for name in os.listdir(os.path.join(work, "state", "seen")) if name.startswith("batch=")] == ["batch=0"]
 
 
+@pytest.mark.parametrize("files", [1, 2, None])
+def test_daily_volume_is_updated_after_every_file(spark, scratch_dir, files):
+    landing, base = os.path.join(scratch_dir, "landing"), dt.datetime(2017, 3, 1, tzinfo=dt.timezone.utc)
+    for k, dates in enumerate([["20170203", "20170203", "20170204"], ["20170204"], [], ["20170203"]]):
+        # File ids fall as time goes on: the order is that of arrival.
+        write_file(landing, 9 - k, [event(k, date) for date in dates], base + dt.timedelta(hours=k))
+    handler = DailyVolumeFeed(os.path.join(scratch_dir, "state"))
+    run_feed(spark, handler, landing, os.path.join(scratch_dir, "ck"), files)
+    updates = sorted((-r.file_id, r.dateAdded.day, r.rows, r.complete) for r in handler.updates(spark).collect())
+    assert updates == [(-9, 3, 2, 2), (-9, 4, 1, 1), (-8, 4, 2, 2), (-6, 3, 3, 3)]
+    assert sorted((r.dateAdded.day, r.rows, r.complete) for r in handler.result(spark).collect()) == [(3, 3, 3), (4, 2, 2)]
+
+
 def land_tables(spark, data_dir, landing, file_ids=None):
     """Write each delivered file of the line table under ``landing`` with its arrival time."""
     lines = read_event_lines(spark, data_dir)
