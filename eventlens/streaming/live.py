@@ -27,6 +27,10 @@ from eventlens.sources.parse import parse_lines
 from eventlens.streaming.feed import read_feed, valid_data
 
 
+# Open windows hold one small row per key, and each micro-batch runs a task for every part of this state.
+STATE_PARTITIONS = 12
+
+
 def live_actor_rows(lines: DataFrame) -> DataFrame:
     """Streaming actor rows with a watermarked ``eventTime``."""
     parsed = parse_lines(lines.select(F.col("value").alias("line")), "line", keep=())
@@ -73,7 +77,10 @@ def start_live_profiles(
     files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the live profile query; closed windows are appended to Parquet under ``out_dir``."""
+    """Start the live profile query; closed windows are appended to Parquet under ``out_dir``.
+
+    Its state has at most ``STATE_PARTITIONS`` parts, however many the session's shuffles have.
+    """
     writer = (
         live_profiles(read_feed(spark, landing_dir, files_per_trigger), window_days)
         .writeStream.outputMode("append")
@@ -82,4 +89,9 @@ def start_live_profiles(
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(partitions), STATE_PARTITIONS))
+    try:
+        return writer.start()  # the query keeps the settings that it starts with
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)

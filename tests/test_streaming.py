@@ -247,6 +247,22 @@ def test_live_query_appends_closed_windows(spark, scratch_dir):
     assert spark.read.schema("count bigint").parquet(out200).count() == 0
 
 
+def test_live_state_stays_small_in_a_session_with_many_partitions(spark, scratch_dir):
+    from eventlens.streaming.live import STATE_PARTITIONS, start_live_profiles
+
+    land_scenario(os.path.join(scratch_dir, "landing"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        query = start_live_profiles(spark, os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "live"), os.path.join(scratch_dir, "ck"), 10, 16)
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [name for name in os.listdir(os.path.join(scratch_dir, "ck", "state", "0")) if name.isdigit()]
+    assert len(parts) == STATE_PARTITIONS
+
+
 def test_stream_pair_matrix_equals_replay(spark, feed_sf01, scratch_dir):
     data_dir, landing = feed_sf01
     got = jobs.stream_religion_pair_matrix(spark, landing, scratch_dir)
