@@ -124,7 +124,7 @@ SUMS_SCHEMA = row_schema(
     "file_id long, country string, religionPrefix string, actorNumber int, windowDay int, n long, sumGoldstein double, sumTone double, "
     "q1 long, q2 long, q3 long, q4 long"
 )
-UPDATES_SCHEMA = T.StructType(PROFILE_SCHEMA.fields).add("window_days", T.IntegerType()).add("deleted", T.BooleanType()).add(_BATCH)
+UPDATES_SCHEMA = T.StructType([*PROFILE_SCHEMA.fields]).add("window_days", T.IntegerType()).add("deleted", T.BooleanType()).add(_BATCH)
 
 
 def write_profile_upserts(
