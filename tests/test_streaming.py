@@ -119,6 +119,20 @@ def test_daily_volume_is_updated_after_every_file(spark, scratch_dir, files):
     assert sorted((r.dateAdded.day, r.rows, r.complete) for r in handler.result(spark).collect()) == [(3, 3, 3), (4, 2, 2)]
 
 
+def test_many_folders_are_listed_in_few_tasks(spark, scratch_dir):
+    landing, tracker = os.path.join(scratch_dir, "landing"), spark.sparkContext.statusTracker()
+    most = 4 * spark.sparkContext.defaultParallelism
+    for k in range(most + 40):
+        write_file(landing, k, [event(k, "20170203")], dt.datetime(2017, 3, 1, tzinfo=dt.timezone.utc))
+    spark.sparkContext.setJobGroup(scratch_dir, "listing")
+    try:
+        run_feed(spark, lambda batch, batch_id: None, landing, os.path.join(scratch_dir, "ck"), None)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [s for job in tracker.getJobIdsForGroup(scratch_dir) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= most
+
+
 def land_tables(spark, data_dir, landing, file_ids=None):
     """Write each delivered file of the line table under ``landing`` with its arrival time."""
     lines = read_event_lines(spark, data_dir)
