dedup_events: shuffle only the events that have copies

Symptom: Writing the deduplicated archive moved every event, all 58 columns wide, through a shuffle, although few events have copies: 345 MB for 0.06 GB of input.
Evidence: Of 900,000 events, 887,143 stayed. The stage that read the archive wrote 339 MB of shuffle data and held up to 105 MB in a task for its sort.
Fix: Ids alone are counted first. Those that come again are marked in a table of bounded size, which is broadcast; only their events are brought together, and the others are written where they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 513 -> 415 s, shuffle 3.45 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.43 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 738 -> 134 MB; at 6 GB of input CPU 1854 -> 1317 s, shuffle 20.66 -> 0.93 GB, spill 15.08 -> 0.00 GB, read 4.72 -> 8.53 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 1174 -> 537 MB; with hot keys, at 1 GB of input CPU 506 -> 440 s, shuffle 3.46 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.43 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 738 -> 134 MB.

@@ -37,6 +37,30 @@ def last_copy_per_event(ordered: DataFrame) -> DataFrame:
     return last.select("globalEventID", *[F.col(f"row.{c}").alias(c) for c in columns]).select(*ordered.columns[:-1])
 
 
+# Repeated ids are marked in so many bits, 64 to a row: the table of marks never has more than a million rows.
+MARK_BITS = 1 << 26
+
+
+def split_repeated(events: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``events`` whose ``globalEventID`` comes once in ``ids``, and those whose id may come again.
+
+    Only ids are shuffled, to count them. A step that brings the rows of an id
+    together can take the second part and leave the first where it is.
+
+    Repeated ids are marked by their hash, so that the table of marks stays
+    small enough to broadcast however many there are. An id that shares its
+    mark with a repeated one is in the second part as well.
+    """
+    place = F.pmod(F.xxhash64("globalEventID"), F.lit(MARK_BITS))
+    word, bit = F.shiftright(place, 6), place.bitwiseAND(63).cast("int")
+    repeated = ids.groupBy("globalEventID").count().where("count > 1")
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    marks = repeated.groupBy(word.alias("word")).agg(F.bit_or(mark).alias("marks"))
+    marked = events.join(F.broadcast(marks), word == F.col("word"), "left")
+    again = F.coalesce(F.getbit("marks", bit), F.lit(0)) == 1
+    return marked.where(~again).select(*events.columns), marked.where(again).select(*events.columns)
+
+
 def source_host_profile(distinct_events: DataFrame) -> DataFrame:
     """Per source host: events, mean tone and share of events with a religion-coded actor."""
     ev = distinct_events.where(F.col("sourceUrl").isNotNull())

@@ -25,7 +25,11 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 def _distinct_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """One row per event id: the last copy in table order, with ``columns`` only if any are given."""
     ordered = with_table_order(_events(spark, data_dir))
-    return quality.last_copy_per_event(ordered.select("globalEventID", *columns, "tableOrder") if columns else ordered)
+    if columns:
+        return quality.last_copy_per_event(ordered.select("globalEventID", *columns, "tableOrder"))
+    # Whole rows are wide, and most have no copies to be compared with.
+    alone, others = quality.split_repeated(ordered, ordered.select("globalEventID"))
+    return alone.drop("tableOrder").unionByName(quality.last_copy_per_event(others))
 
 
 def _profile10(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -252,8 +253,6 @@ def test_key_similarity_equals_brute_force(spark, small_dir):
 
 
 def test_last_copy_in_table_order_with_a_hot_id(spark, scratch_dir):
-    import os
-
     from eventlens.operators.quality import duplicate_events, last_copy_per_event
     from eventlens.schema import EVENT_SCHEMA
     from eventlens.sources.tables import with_table_order
@@ -274,3 +273,29 @@ def test_last_copy_in_table_order_with_a_hot_id(spark, scratch_dir):
     assert last == {7: 499.0, 1: 1.0, 2: 2.0, 3: 3.0}
     dups = {r.globalEventID: (r.copies, r.identical) for r in duplicate_events(table).collect()}
     assert dups == {7: (500, False), 2: (2, True)}
+
+
+def test_deduplication_shuffles_only_events_with_copies(spark, scratch_dir):
+    from eventlens.schema import EVENT_SCHEMA
+
+    # made-up archive: falling ids, of which 50 and the missing id come again at the end
+    ids = [None, *range(200, 0, -1), 50, None, 50]
+    rows = [tuple({"globalEventID": i, "avgTone": float(n)}.get(f.name) for f in EVENT_SCHEMA.fields) for n, i in enumerate(ids)]
+    spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.parquet(os.path.join(scratch_dir, "news_events.parquet"))
+    reports.dedup_events(spark, scratch_dir, os.path.join(scratch_dir, "distinct"))
+    kept = [(r.globalEventID, r.avgTone) for r in spark.read.parquet(os.path.join(scratch_dir, "distinct")).collect()]
+    assert len(kept) == 201 and {(50, 203.0), (None, 202.0)} < set(kept)
+    # A shuffle by id would have changed the order of the table.
+    assert [i for i, _ in kept if i not in (50, None)] == [i for i in range(200, 0, -1) if i != 50]
+
+
+def test_ids_that_come_again_are_told_apart(spark):
+    from eventlens.operators.quality import split_repeated
+
+    events = spark.createDataFrame([(i, n) for n, i in enumerate([1, 2, 2, 3, None, None, -4, -4, 5])], "globalEventID long, n int")
+    alone, others = split_repeated(events, events.select("globalEventID").union(spark.range(5, 6)))
+    assert alone.columns == others.columns == events.columns
+    assert sorted(r.n for r in alone.collect()) == [0, 3]
+    assert sorted(r.n for r in others.collect()) == [1, 2, 4, 5, 6, 7, 8]
+    one_without_id = events.where("n in (0, 4)")
+    assert split_repeated(one_without_id, one_without_id.select("globalEventID"))[0].count() == 2
