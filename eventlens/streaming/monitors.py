@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from eventlens.schema import N_FIELDS
 from eventlens.streaming.batch_tables import BatchTables
 from eventlens.streaming.feed import complete, valid_data
-from eventlens.streaming.windowed import parse_batch
+from eventlens.streaming.windowed import parse_batch, release_batch
 
 DAYS_SCHEMA = T.StructType(
     [T.StructField("dateAdded", T.DateType()), T.StructField("rows", T.LongType()), T.StructField("complete", T.LongType())]
@@ -62,7 +62,7 @@ class DailyVolumeFeed:
         updated = self.tables.read_at(spark, "updates", UPDATES_SCHEMA, batch_id).drop("file_id")
         days = previous.unionByName(updated).groupBy("dateAdded").agg(F.max("rows").alias("rows"), F.max("complete").alias("complete"))
         self.tables.write(days, "days", batch_id)
-        parsed.unpersist()
+        release_batch(batch)
 
     def updates(self, spark: SparkSession) -> DataFrame:
         """For every file, the days of its lines as they stood after it."""
@@ -99,7 +99,7 @@ class QualityFeed:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_batch(batch)
         self.tables.write(file_quality(parsed), "quality", batch_id)
-        parsed.unpersist()
+        release_batch(batch)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.tables.read(spark, "quality", QUALITY_SCHEMA).drop("batch")
@@ -135,7 +135,7 @@ class FirstSeenFeed:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_batch(batch)
         first_lines(self.tables, parsed, batch_id).unpersist()
-        parsed.unpersist()
+        release_batch(batch)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.tables.read(spark, "seen", SEEN_SCHEMA).drop("batch")

@@ -17,7 +17,7 @@ from eventlens.schema import row_schema
 from eventlens.streaming.batch_tables import BatchTables
 from eventlens.streaming.feed import complete
 from eventlens.streaming.monitors import first_lines
-from eventlens.streaming.windowed import advance_watermark, parse_batch
+from eventlens.streaming.windowed import advance_watermark, parse_batch, release_batch
 
 REPLY_DAYS = 10
 
@@ -86,8 +86,9 @@ class ReplyFeed:
         over = F.lit(False) if w_after is None else F.unix_date("dateAdded") < w_after - 2 * REPLY_DAYS
         t.write(state.where(over & ~F.col("answered")), "alone", batch_id)
         t.write(state.where(~over), "open", batch_id)
-        for rows in (new, lines, parsed):
+        for rows in (new, lines):
             rows.unpersist()
+        release_batch(batch)
 
     def result(self, spark: SparkSession) -> DataFrame:
         """All pairs, and the events without a reply, those still open included."""

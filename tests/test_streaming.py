@@ -10,7 +10,7 @@ from eventlens.sources.tables import read_event_lines, read_export_files
 from eventlens.streaming import jobs
 from eventlens.streaming.monitors import DailyVolumeFeed
 from eventlens.streaming.replies import EVENTS, ReplyFeed
-from eventlens.streaming.windowed import parse_batch, profile_feed, profiles_of, run_feed
+from eventlens.streaming.windowed import parse_batch, profile_feed, profiles_of, release_batch, run_feed
 from tests.oracle import assert_frames_close, assert_rows_close
 
 
@@ -106,6 +106,23 @@ def test_small_files_share_a_micro_batch(spark, scratch_dir):
     assert [name for name in os.listdir(os.path.join(work, "state", "seen")) if name.startswith("batch=")] == ["batch=0"]
 
 
+def test_files_of_a_micro_batch_are_read_once(spark, scratch_dir):
+    write_file(scratch_dir, 7, [event(1, "20170203"), "", event(2, "20170204")], dt.datetime(2017, 3, 1, tzinfo=dt.timezone.utc))
+    origin = {"path": "file_path", "block": "file_block_start", "arrival": "file_modification_time"}
+    batch = spark.read.text(scratch_dir).select("value", *[F.col(f"_metadata.{field}").alias(name) for name, field in origin.items()])
+
+    def cached():
+        return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    before = cached()
+    parsed = parse_batch(batch)
+    os.truncate(os.path.join(scratch_dir, "file_id=7", "export.CSV"), 0)
+    assert sorted((r.file_id, r.line_no, r.globalEventID) for r in parsed.where("kind = 'data'").collect()) == [(7, 1, 1), (7, 3, 2)]
+    assert parsed.count() == 3 and cached() == before + 1
+    release_batch(batch)
+    assert cached() == before
+
+
 @pytest.mark.parametrize("files", [1, 2, None])
 def test_daily_volume_is_updated_after_every_file(spark, scratch_dir, files):
     landing, base = os.path.join(scratch_dir, "landing"), dt.datetime(2017, 3, 1, tzinfo=dt.timezone.utc)
